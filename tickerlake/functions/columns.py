@@ -15,7 +15,10 @@ from pyspark.sql import types as T
 from tickerlake.schema import ASSET_TYPES, SEARCH_ALPHABET
 
 _MICROS_PER_DAY = 86_400_000_000
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
 
 
 def col_of(c: str | Column) -> Column:
@@ -34,7 +37,7 @@ def is_asset_type(c: str | Column, types: Iterable[str] = ASSET_TYPES) -> Column
 
 def epoch_seconds_to_ntz(c: str | Column) -> Column:
     """Epoch seconds read as UTC, given as the UTC wall-clock timestamp without time zone."""
-    return F.timestamp_add("SECOND", col_of(c), _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", col_of(c), _epoch_ntz())
 
 
 def to_catalog_ntz(c: str | Column, data_type: T.DataType) -> Column:
@@ -45,7 +48,7 @@ def to_catalog_ntz(c: str | Column, data_type: T.DataType) -> Column:
         x = col_of(c)
         return F.when(~F.isnan(x), epoch_seconds_to_ntz(x.try_cast(T.LongType())))
     if isinstance(data_type, T.TimestampType):
-        return F.timestamp_add("MICROSECOND", F.unix_micros(col_of(c)), _EPOCH_NTZ)
+        return F.timestamp_add("MICROSECOND", F.unix_micros(col_of(c)), _epoch_ntz())
     return col_of(c).cast(T.TimestampNTZType())
 
 
