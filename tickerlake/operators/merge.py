@@ -51,7 +51,8 @@ def filter_type(rows: DataFrame, requested: DataFrame) -> DataFrame:
     symbol requested as ``etf`` that resolved as ``equity`` even when other symbols were
     requested as ``equity``. Null types never match.
     """
-    return rows.join(requested.select("symbol", "type").distinct(), ["symbol", "type"], "left_semi")
+    pairs = requested.select("symbol", "type").distinct()
+    return rows.join(pairs, ["symbol", "type"], "left_semi").select(*rows.columns)
 
 
 def as_of_column(as_of: dt.date | str | Column | None) -> Column:

@@ -47,13 +47,14 @@ def current_rows(module: DataFrame, key: str = "symbol", at: str = "fetched_at")
     window over the key, a key with very many rows is never held by one task.
     """
     latest = module.groupBy(key).agg(F.max(at).alias(at))
-    return module.join(latest, [key, at], "left_semi")
+    return module.join(latest, [key, at], "left_semi").select(*module.columns)
 
 
 def answers_for(module: DataFrame, keys: DataFrame, key: str = "symbol") -> DataFrame:
     """A table provider's current answer for each requested key; keys with no row give none,
     and rows of keys not asked for never appear."""
-    return current_rows(module.join(keys.select(key).distinct(), key, "left_semi"), key)
+    asked = module.join(keys.select(key).distinct(), key, "left_semi").select(*module.columns)
+    return current_rows(asked, key)
 
 
 def fetch_modules(

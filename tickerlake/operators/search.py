@@ -39,7 +39,7 @@ def lookup_search(
     if terms is None:
         found = found.where(is_search_term("term", query_length))
     else:
-        found = found.join(terms.select("term").distinct(), "term", "left_semi")
+        found = found.join(terms.select("term").distinct(), "term", "left_semi").select(*found.columns)
     return found.select("term", "requested_type", "symbol", "exchange", "shortName", "quoteType")
 
 
@@ -58,7 +58,9 @@ def new_symbols(candidates: DataFrame, catalog: DataFrame) -> DataFrame:
     The exchange is ignored: a symbol stored on one exchange is known on all of them, while a
     symbol stored as ``etf`` is still new as ``equity``.
     """
-    return candidates.join(stored_keys(catalog), ["type", "symbol"], "left_anti")
+    return candidates.join(stored_keys(catalog), ["type", "symbol"], "left_anti").select(
+        *candidates.columns
+    )
 
 
 def first_per_key(
