@@ -64,3 +64,22 @@ def test_approx_distinct_symbols_within_five_percent(spark, data_root):
     assert got.keys() == exact.keys()
     for k, n in exact.items():
         assert abs(got[k] - n) <= 0.05 * n, (k, got[k], n)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_batch_metrics_matches_reference_sql(spark, data_root, scale):
+    from tickerlake.plans.ingest import batch_metrics_job
+
+    folder = data_root / scale
+    assert_same_rows(batch_metrics_job(spark, str(folder)), duck(folder), reference_sql()["batch_metrics"])
+
+
+def test_batch_metrics_sum_to_discovery(spark, data_root):
+    from tickerlake.plans.ingest import batch_metrics_job
+
+    folder = str(data_root / "sf0.01")
+    for batch_size in (741, 1000, 2000):
+        rows = batch_metrics_job(spark, folder, batch_size=batch_size).collect()
+        assert len({r.batch for r in rows}) == -(-1482 // batch_size)
+        assert sum(r.lookup_queries for r in rows) == 1482 * 7
+        assert sum(r.new_data for r in rows) == enrich.discover_and_enrich_job(spark, folder).count()

@@ -7,7 +7,7 @@ with typed nulls. An empty response is then an ordinary zero-row frame that stil
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,12 +100,14 @@ def conform_schema(
     df: DataFrame,
     schema: T.StructType = CATALOG_SCHEMA,
     overrides: Mapping[str, Column] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Rows of ``df`` with exactly the columns and types of ``schema``.
+    """Rows of ``df`` with exactly the columns and types of ``schema``, then ``keep``.
 
     Present columns are cast (NaN becomes null when a double becomes a long, epoch seconds
     become a timestamp); absent ones are typed nulls; ``overrides`` supply expressions for
-    chosen columns. An empty input gives zero rows of the same schema.
+    chosen columns; ``keep`` names extra columns passed through unchanged. An empty input
+    gives zero rows of the same schema.
     """
     overrides = overrides or {}
     cols = []
@@ -114,13 +116,13 @@ def conform_schema(
             cols.append(overrides[field.name].cast(field.dataType).alias(field.name))
         else:
             cols.append(_conform_column(df, field))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
-def catalog_rows(merged: DataFrame, added: Column) -> DataFrame:
+def catalog_rows(merged: DataFrame, added: Column, keep: Sequence[str] = ()) -> DataFrame:
     """Merged module rows as catalog rows: an empty market becomes null, NaN employee counts
-    null, and ``added`` the load date."""
+    null, and ``added`` the load date; ``keep`` columns ride along."""
     overrides = {"added": added}
     if "market" in merged.columns:
         overrides["market"] = empty_to_null("market")
-    return conform_schema(merged, CATALOG_SCHEMA, overrides)
+    return conform_schema(merged, CATALOG_SCHEMA, overrides, keep)

@@ -28,6 +28,7 @@ from tickerlake.operators.terms import batch_count, requested_types, split_keys,
 from tickerlake.plans.enrich import AsOf, discover_and_enrich, enrich, merged_rows, wanted_symbols
 from tickerlake.schema import ASSET_TYPES, CATALOG_COLUMNS, DEFAULT_BATCH_SIZE, DEFAULT_QUERY_LENGTH
 from tickerlake.sinks.catalog_writer import delta_append
+from tickerlake.sinks.table_store import TableStore
 from tickerlake.sources.catalog import read_catalog
 from tickerlake.sources.tables import Sources, read_source, read_sources
 
@@ -184,7 +185,7 @@ def enrich_credited(
     rows = merged_rows(wanted, sources).join(
         credited.select("type", "symbol", "added", *extra), ["type", "symbol"]
     )
-    return catalog_rows(rows, F.col("added")).select(*CATALOG_COLUMNS, *extra).distinct()
+    return catalog_rows(rows, F.col("added"), keep=extra).distinct()
 
 
 def _earliest(candidates: DataFrame, order: Sequence[str], carried: Sequence[str]) -> DataFrame:
@@ -333,3 +334,31 @@ def landed_range(hits: DataFrame) -> tuple[dt.date, dt.date]:
     row = hits.agg(F.min(utc_date("landed_at")).alias("a"), F.max(utc_date("landed_at")).alias("b")).first()
     return row.a, row.b
 
+
+
+# ---------------------------------------------------------------- per-type tables
+
+
+def table_catalog(store: TableStore, types: Sequence[str] = ASSET_TYPES) -> DataFrame:
+    """The stored rows of the chosen types across their per-type tables."""
+    parts = [store.read(t) for t in types]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def table_ingest(
+    sources: Sources,
+    store: TableStore,
+    query_length: int = DEFAULT_QUERY_LENGTH,
+    types: Sequence[str] = ASSET_TYPES,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    seed: int = 0,
+    as_of: AsOf = None,
+) -> IngestResult:
+    """:func:`ingest` into one table per asset type instead of the Parquet catalog."""
+    found = discover_and_enrich(sources, table_catalog(store, types), query_length, types, as_of)
+    appended = store.delta_append(found)
+    metrics = batch_metrics(appended, sources.hits, query_length, types, batch_size, seed)
+    return IngestResult(appended, metrics)
