@@ -51,7 +51,7 @@ def filter_type(rows: DataFrame, requested: DataFrame) -> DataFrame:
     symbol requested as ``etf`` that resolved as ``equity`` even when other symbols were
     requested as ``equity``. Null types never match.
     """
-    pairs = requested.select("symbol", "type").distinct()
+    pairs = requested.select("symbol", "type")
     return rows.join(pairs, ["symbol", "type"], "left_semi").select(*rows.columns)
 
 

@@ -52,8 +52,9 @@ def current_rows(module: DataFrame, key: str = "symbol", at: str = "fetched_at")
 
 def answers_for(module: DataFrame, keys: DataFrame, key: str = "symbol") -> DataFrame:
     """A table provider's current answer for each requested key; keys with no row give none,
-    and rows of keys not asked for never appear."""
-    asked = module.join(keys.select(key).distinct(), key, "left_semi").select(*module.columns)
+    and rows of keys not asked for never appear. ``keys`` may repeat: a semi-join needs no
+    distinct build side, so the key set is shared with other consumers as it is."""
+    asked = module.join(keys.select(key), key, "left_semi").select(*module.columns)
     return current_rows(asked, key)
 
 

@@ -9,7 +9,8 @@ The whole dataflow is one lazy plan::
     merged     quote_type FULL JOIN quotes ON (symbol, exchange, type), LEFT JOIN profile
     rows       merged rows of a wanted (symbol, type), as distinct catalog rows with ``added``
 
-Keys are reduced (distinct, novelty, validity) before any module is touched. The type filter
+Keys are reduced (distinct, novelty, validity) before any module is touched, and the reduced
+key set is checkpointed, so the hits are read once whatever number of joins use it. The type filter
 is applied to both merge inputs rather than after the merge: a row of another type either meets
 a row of that same type, which is dropped too, or stays unmatched and is dropped, so the result
 is the same while the joins see fewer rows. Profile-only rows have no type and can never pass
@@ -58,14 +59,19 @@ def found_symbols(
 
 
 def wanted_symbols(candidates: DataFrame, sources: Sources, catalog: DataFrame) -> DataFrame:
-    """Candidate ``(type, symbol)`` pairs that are not stored under that type and are valid."""
+    """Candidate ``(type, symbol)`` pairs that are not stored under that type and are valid.
+
+    The result is checkpointed. It is small next to the hits it comes from and every module
+    join reads it; materialised once, the hits are scanned once and the joins after it are
+    planned from its measured size.
+    """
     new = new_symbols(candidates.select("type", "symbol").distinct(), catalog)
-    return filter_valid(new, sources.validations)
+    return filter_valid(new, sources.validations).checkpoint()
 
 
 def merged_rows(wanted: DataFrame, sources: Sources) -> DataFrame:
     """The current module answers of the wanted symbols, merged, restricted to wanted types."""
-    keys = wanted.select("symbol").distinct()
+    keys = wanted.select("symbol")
     quote_type = normalize_quote_type(answers_for(sources.quote_type, keys)).drop(*RESPONSE_BOOKKEEPING)
     quotes = normalize_quotes(answers_for(sources.quotes, keys))
     profile = normalize_profile(answers_for(sources.profile, keys)).drop(*RESPONSE_BOOKKEEPING)

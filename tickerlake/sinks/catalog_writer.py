@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import empty_to_null
-from tickerlake.operators.delta import rows_to_append
+from tickerlake.operators.delta import delta_rows
 from tickerlake.operators.normalize import conform_schema
 from tickerlake.schema import (
     CATALOG_SCHEMA,
@@ -102,18 +102,18 @@ def _types_of(rows: DataFrame, limit: int = 1000) -> list[str] | None:
 def delta_append(rows: DataFrame, catalog_path: str, identity: Sequence[str] = IDENTITY_COLUMNS) -> DataFrame:
     """Appends the rows whose identity is not stored yet and returns exactly those rows.
 
-    Rows are made whole-row distinct and compared with the stored identities null-safely,
-    reading only the folders of the batch's types. The result is checkpointed before the
-    append: recomputing it afterwards would find its own rows stored and come out empty.
-    Appending the same batch again adds nothing.
+    The batch is made whole-row distinct and checkpointed, so its plan runs once, and compared
+    with the stored identities null-safely, reading only the folders of the batch's types. The
+    result is checkpointed too before the append: recomputing it afterwards would find its own
+    rows stored and come out empty. Appending the same batch again adds nothing.
     """
     spark = rows.sparkSession
-    batch = storage_rows(rows)
+    batch = storage_rows(rows).distinct().checkpoint()
     stored = read_catalog(spark, catalog_path)
     types = _types_of(batch)
     if types is not None:
         stored = stored.where(F.col("type").isin(types))
-    new = rows_to_append(batch, stored.select(*identity), identity).checkpoint()
+    new = delta_rows(batch, stored.select(*identity), identity).checkpoint()
     if not new.isEmpty():
         write_partitioned(new, catalog_path, mode="append")
     return new
