@@ -115,7 +115,7 @@ def ingest(
     spark = sources.hits.sparkSession
     catalog = read_catalog(spark, catalog_path)
     found = discover_and_enrich(sources, catalog, query_length, types, as_of)
-    appended = delta_append(found, catalog_path)
+    appended = delta_append(found, catalog_path, types=types)
     metrics = batch_metrics(appended, sources.hits, query_length, types, batch_size, seed).checkpoint()
     if metrics_path:
         run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
@@ -170,7 +170,7 @@ def ingest_symbols(
 ) -> DataFrame:
     """Appends the enriched rows of explicitly requested symbols; returns what was appended."""
     catalog = read_catalog(requests.sparkSession, catalog_path)
-    return delta_append(enrich_symbols(requests, sources, catalog, as_of), catalog_path)
+    return delta_append(enrich_symbols(requests, sources, catalog, as_of), catalog_path, types=ASSET_TYPES)
 
 
 # ---------------------------------------------------------------- runs attributed to a date
@@ -263,7 +263,7 @@ def run_ingest_requests(
     first = _earliest(request_candidates(requests, sources.hits), ["requested_at", "request_id"], [])
     credited = first.withColumn("added", utc_date("requested_at"))
     rows = enrich_credited(credited, sources, catalog, extra=["request_id"])
-    appended = delta_append(rows.select(*CATALOG_COLUMNS), catalog_path)
+    appended = delta_append(rows.select(*CATALOG_COLUMNS), catalog_path, types=ASSET_TYPES)
     request_of = rows.select("type", "symbol", "request_id").distinct()
     return appended.join(request_of, ["type", "symbol"], "left").select(*CATALOG_COLUMNS, "request_id")
 
@@ -326,7 +326,7 @@ def scheduled_ingest(
     spark = sources.hits.sparkSession
     catalog = read_catalog(spark, catalog_path)
     rows = enrich_credited(firing_candidates(sources.hits, schedule, start, end), sources, catalog)
-    return delta_append(rows, catalog_path)
+    return delta_append(rows, catalog_path, types=ASSET_TYPES)
 
 
 def landed_range(hits: DataFrame) -> tuple[dt.date, dt.date]:
@@ -339,15 +339,6 @@ def landed_range(hits: DataFrame) -> tuple[dt.date, dt.date]:
 # ---------------------------------------------------------------- per-type tables
 
 
-def table_catalog(store: TableStore, types: Sequence[str] = ASSET_TYPES) -> DataFrame:
-    """The stored rows of the chosen types across their per-type tables."""
-    parts = [store.read(t) for t in types]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def table_ingest(
     sources: Sources,
     store: TableStore,
@@ -358,7 +349,7 @@ def table_ingest(
     as_of: AsOf = None,
 ) -> IngestResult:
     """:func:`ingest` into one table per asset type instead of the Parquet catalog."""
-    found = discover_and_enrich(sources, table_catalog(store, types), query_length, types, as_of)
+    found = discover_and_enrich(sources, store.stored(types), query_length, types, as_of)
     appended = store.delta_append(found)
     metrics = batch_metrics(appended, sources.hits, query_length, types, batch_size, seed)
     return IngestResult(appended, metrics)

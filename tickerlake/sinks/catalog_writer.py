@@ -99,18 +99,24 @@ def _types_of(rows: DataFrame, limit: int = 1000) -> list[str] | None:
     return None if len(types) > limit or None in types else types
 
 
-def delta_append(rows: DataFrame, catalog_path: str, identity: Sequence[str] = IDENTITY_COLUMNS) -> DataFrame:
+def delta_append(
+    rows: DataFrame,
+    catalog_path: str,
+    identity: Sequence[str] = IDENTITY_COLUMNS,
+    types: Sequence[str] | None = None,
+) -> DataFrame:
     """Appends the rows whose identity is not stored yet and returns exactly those rows.
 
     The batch is made whole-row distinct and checkpointed, so its plan runs once, and compared
     with the stored identities null-safely, reading only the folders of the batch's types. The
     result is checkpointed too before the append: recomputing it afterwards would find its own
-    rows stored and come out empty. Appending the same batch again adds nothing.
+    rows stored and come out empty. Appending the same batch again adds nothing. ``types``,
+    when the caller knows which types the rows can have, saves listing them.
     """
     spark = rows.sparkSession
     batch = storage_rows(rows).distinct().checkpoint()
     stored = read_catalog(spark, catalog_path)
-    types = _types_of(batch)
+    types = list(types) if types is not None else _types_of(batch)
     if types is not None:
         stored = stored.where(F.col("type").isin(types))
     new = delta_rows(batch, stored.select(*identity), identity).checkpoint()

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake.operators.search import distinct_symbols
 from tickerlake.plans.enrich import AsOf, enrich
-from tickerlake.schema import LOOKUP_HITS_SCHEMA
+from tickerlake.schema import ASSET_TYPES, LOOKUP_HITS_SCHEMA
 from tickerlake.sinks.catalog_writer import delta_append
 from tickerlake.sources.catalog import read_catalog
 from tickerlake.sources.tables import Sources
@@ -36,7 +36,7 @@ def ingest_micro_batch(hits: DataFrame, sources: Sources, catalog_path: str, as_
     spark = hits.sparkSession
     candidates = distinct_symbols(hits)
     rows = enrich(candidates, sources, read_catalog(spark, catalog_path), as_of)
-    return delta_append(rows, catalog_path)
+    return delta_append(rows, catalog_path, types=ASSET_TYPES)
 
 
 def start_incremental_ingest(
