@@ -113,8 +113,9 @@ def retry_until_complete(
     ``fetch(call, missing_keys)`` returns answer rows holding ``key``. Calls stop when no key is
     missing or after ``max_calls``. Returns the answered rows with ``answered_on`` (the call
     that answered them) and the keys never answered. Each call's answers are checkpointed, so a
-    provider whose answers change is asked exactly once per call; only an emptiness test
-    reaches the driver.
+    provider whose answers change is asked exactly once per call; the missing keys are then a
+    short chain of anti-joins over checkpointed answers. Only an emptiness test reaches the
+    driver.
     """
     missing = keys.select(key).distinct().checkpoint()
     answered: list[DataFrame] = []
@@ -128,5 +129,5 @@ def retry_until_complete(
             .checkpoint()
         )
         answered.append(got)
-        missing = missing.join(got.select(key), key, "left_anti").checkpoint()
+        missing = missing.join(got.select(key), key, "left_anti")
     return union_attempts(answered), missing

@@ -93,6 +93,27 @@ def write_partitioned(
         out.write.mode(mode).partitionBy(*partition_columns).options(**PARQUET_OPTIONS).parquet(path)
 
 
+# Partition folders one write task covers when an append is spread over tasks.
+FOLDERS_PER_TASK = 8
+
+
+def append_tasks(rows: DataFrame, partition_columns: Sequence[str] = PARTITION_COLUMNS) -> int:
+    """Write tasks for a (checkpointed) batch: one per ``FOLDERS_PER_TASK`` partition folders
+    it touches and at least one per file's worth of rows, at most the cluster's parallelism.
+
+    Range partitioning gives each task a contiguous run of folders, so a write makes about one
+    file per folder plus one per task, and small appends still write their folders in parallel.
+    """
+    stats = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct(F.struct(*partition_columns)).alias("folders"),
+    ).first()
+    wanted = max(
+        math.ceil(stats.folders / FOLDERS_PER_TASK), math.ceil(stats.n / MAX_ROWS_PER_FILE), 1
+    )
+    return min(wanted, max(1, rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def _types_of(rows: DataFrame, limit: int = 1000) -> list[str] | None:
     """The few distinct types of a batch, to prune the stored catalog to their folders."""
     types = [r.type for r in rows.select("type").distinct().limit(limit + 1).collect()]
@@ -121,7 +142,7 @@ def delta_append(
         stored = stored.where(F.col("type").isin(types))
     new = delta_rows(batch, stored.select(*identity), identity).checkpoint()
     if not new.isEmpty():
-        write_partitioned(new, catalog_path, mode="append")
+        write_partitioned(new, catalog_path, mode="append", num_partitions=append_tasks(new))
     return new
 
 
