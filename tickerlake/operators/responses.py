@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake.schema import MAX_FETCH_CALLS
+from tickerlake.session import materialize
 
 
 def valid_symbols(validations: DataFrame) -> DataFrame:
@@ -117,16 +118,15 @@ def retry_until_complete(
     short chain of anti-joins over checkpointed answers. Only an emptiness test reaches the
     driver.
     """
-    missing = keys.select(key).distinct().checkpoint()
+    missing = materialize(keys.select(key).distinct())
     answered: list[DataFrame] = []
     for call in range(1, max_calls + 1):
         if call > 1 and missing.isEmpty():
             break
-        got = (
+        got = materialize(
             fetch(call, missing)
             .join(missing, key, "left_semi")
             .withColumn("answered_on", F.lit(call).cast(T.IntegerType()))
-            .checkpoint()
         )
         answered.append(got)
         missing = missing.join(got.select(key), key, "left_anti")

@@ -41,6 +41,7 @@ from tickerlake.operators.normalize import (
 from tickerlake.operators.responses import answers_for, filter_valid
 from tickerlake.operators.search import lookup_search, new_symbols
 from tickerlake.schema import ASSET_TYPES, DEFAULT_QUERY_LENGTH
+from tickerlake.session import materialize
 from tickerlake.sources.catalog import read_catalog
 from tickerlake.sources.tables import Sources, read_source, read_sources
 
@@ -66,7 +67,7 @@ def wanted_symbols(candidates: DataFrame, sources: Sources, catalog: DataFrame)
     planned from its measured size.
     """
     new = new_symbols(candidates.select("type", "symbol").distinct(), catalog)
-    return filter_valid(new, sources.validations).checkpoint()
+    return materialize(filter_valid(new, sources.validations))
 
 
 def merged_rows(wanted: DataFrame, sources: Sources) -> DataFrame:

@@ -27,6 +27,7 @@ from tickerlake.operators.search import lookup_search, typed_hits
 from tickerlake.operators.terms import batch_count, requested_types, split_keys, term_batch, term_count
 from tickerlake.plans.enrich import AsOf, discover_and_enrich, enrich, merged_rows, wanted_symbols
 from tickerlake.schema import ASSET_TYPES, CATALOG_COLUMNS, DEFAULT_BATCH_SIZE, DEFAULT_QUERY_LENGTH
+from tickerlake.session import materialize
 from tickerlake.sinks.catalog_writer import delta_append
 from tickerlake.sinks.table_store import TableStore
 from tickerlake.sources.catalog import read_catalog
@@ -116,7 +117,7 @@ def ingest(
     catalog = read_catalog(spark, catalog_path)
     found = discover_and_enrich(sources, catalog, query_length, types, as_of)
     appended = delta_append(found, catalog_path, types=types)
-    metrics = batch_metrics(appended, sources.hits, query_length, types, batch_size, seed).checkpoint()
+    metrics = materialize(batch_metrics(appended, sources.hits, query_length, types, batch_size, seed))
     if metrics_path:
         run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
         metrics.withColumn("run_id", F.lit(run)).write.mode("append").partitionBy("run_id").parquet(

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,3 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the checkpoint directory for output of one run."""
     return f"{checkpoint_root(spark).rstrip('/')}/tickerlake/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the checkpoint directory, its lineage cut.
+
+    Used where a plan is read by several later steps, or where its inputs are about to change
+    (a delta before its own append, a provider's answers). Survives the loss of executors,
+    unlike a local checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

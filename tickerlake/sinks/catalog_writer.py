@@ -30,6 +30,7 @@ from tickerlake.schema import (
     MAX_ROWS_PER_ROW_GROUP,
     PARTITION_COLUMNS,
 )
+from tickerlake.session import materialize
 from tickerlake.sources.catalog import read_catalog
 
 PARQUET_OPTIONS = {
@@ -135,12 +136,12 @@ def delta_append(
     when the caller knows which types the rows can have, saves listing them.
     """
     spark = rows.sparkSession
-    batch = storage_rows(rows).distinct().checkpoint()
+    batch = materialize(storage_rows(rows).distinct())
     stored = read_catalog(spark, catalog_path)
     types = list(types) if types is not None else _types_of(batch)
     if types is not None:
         stored = stored.where(F.col("type").isin(types))
-    new = delta_rows(batch, stored.select(*identity), identity).checkpoint()
+    new = materialize(delta_rows(batch, stored.select(*identity), identity))
     if not new.isEmpty():
         write_partitioned(new, catalog_path, mode="append", num_partitions=append_tasks(new))
     return new
@@ -161,7 +162,7 @@ def replace_catalog(rows: DataFrame, catalog_path: str, rows_per_file: int = MAX
     folder with many rows gets files near ``rows_per_file`` rows, not many small ones.
     """
     spark = rows.sparkSession
-    staged = rows.checkpoint()
+    staged = materialize(rows)
     partitions = max(1, math.ceil(staged.count() / rows_per_file))
     run = uuid.uuid4().hex
     staging = f"{catalog_path.rstrip('/')}.rewrite-{run}"
