@@ -8,7 +8,15 @@ from pathlib import Path
 
 import duckdb
 
-from conftest import SOURCE_TABLES
+SOURCE_TABLES = (
+    "lookup_hits",
+    "validations",
+    "quote_type_responses",
+    "quote_responses",
+    "profile_responses",
+    "catalog_rows",
+    "ingest_requests",
+)
 
 
 def duck(folder: Path) -> duckdb.DuckDBPyConnection:

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folder and a DuckDB runner."""
+"""Shared fixtures: one local Spark session, the test-data folder and a scratch folder."""
 
 from __future__ import annotations
 
@@ -9,17 +9,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-SOURCE_TABLES = (
-    "lookup_hits",
-    "validations",
-    "quote_type_responses",
-    "quote_responses",
-    "profile_responses",
-    "catalog_rows",
-    "ingest_requests",
-)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (
