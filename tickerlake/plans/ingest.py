@@ -25,7 +25,7 @@ from tickerlake.functions.columns import is_search_term, utc_date
 from tickerlake.operators.normalize import catalog_rows
 from tickerlake.operators.search import lookup_search, typed_hits
 from tickerlake.operators.terms import batch_count, requested_types, split_keys, term_batch, term_count
-from tickerlake.plans.enrich import AsOf, discover_and_enrich, enrich, merged_rows, wanted_symbols
+from tickerlake.plans.enrich import AsOf, enrich, merged_rows, wanted_symbols
 from tickerlake.schema import ASSET_TYPES, CATALOG_COLUMNS, DEFAULT_BATCH_SIZE, DEFAULT_QUERY_LENGTH
 from tickerlake.session import materialize
 from tickerlake.sinks.catalog_writer import delta_append
@@ -45,25 +45,16 @@ class IngestResult:
     metrics: DataFrame
 
 
-def batch_metrics(
-    found: DataFrame,
+def credited_symbols(
     hits: DataFrame,
     query_length: int = DEFAULT_QUERY_LENGTH,
     types: Sequence[str] = ASSET_TYPES,
     batch_size: int = DEFAULT_BATCH_SIZE,
     seed: int = 0,
 ) -> DataFrame:
-    """Per ``(type, batch)``: terms issued and enriched rows credited to the batch.
-
-    ``found`` are the enriched rows of the run. A row is credited to the smallest batch holding
-    a term that found its ``(type, symbol)``; batches finding nothing report 0. The
-    ``(type, batch)`` grid is generated from ``spark.range``, not by a cross join.
-    """
-    spark = found.sparkSession
-    types = list(types)
-    batches = batch_count(query_length, batch_size)
-    n_terms = term_count(query_length)
-    credit = (
+    """Found ``(type, symbol)`` pairs with ``batch``, the smallest batch holding a term that
+    found them: discovery candidates and batch credit from one partial aggregate over the hits."""
+    return (
         lookup_search(hits, query_length, types)
         .select(
             F.col("requested_type").alias("type"),
@@ -73,9 +64,27 @@ def batch_metrics(
         .groupBy("type", "symbol")
         .agg(F.min("batch").alias("batch"))
     )
+
+
+def metrics_from_credit(
+    found: DataFrame,
+    credit: DataFrame,
+    query_length: int = DEFAULT_QUERY_LENGTH,
+    types: Sequence[str] = ASSET_TYPES,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+) -> DataFrame:
+    """Per ``(type, batch)``: terms issued and rows of ``found`` credited to the batch.
+
+    Batches finding nothing report 0. The ``(type, batch)`` grid is generated from
+    ``spark.range``, not by a cross join.
+    """
+    spark = found.sparkSession
+    types = list(types)
+    batches = batch_count(query_length, batch_size)
+    n_terms = term_count(query_length)
     per_batch = (
         found.select("type", "symbol")
-        .join(credit, ["type", "symbol"])
+        .join(credit.select("type", "symbol", "batch"), ["type", "symbol"])
         .groupBy("type", "batch")
         .agg(F.count(F.lit(1)).alias("new_data"))
     )
@@ -97,6 +106,23 @@ def batch_metrics(
     )
 
 
+def batch_metrics(
+    found: DataFrame,
+    hits: DataFrame,
+    query_length: int = DEFAULT_QUERY_LENGTH,
+    types: Sequence[str] = ASSET_TYPES,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    seed: int = 0,
+) -> DataFrame:
+    """Per ``(type, batch)``: terms issued and enriched rows credited to the batch.
+
+    ``found`` are the enriched rows of the run. A row is credited to the smallest batch holding
+    a term that found its ``(type, symbol)``; batches finding nothing report 0.
+    """
+    credit = credited_symbols(hits, query_length, types, batch_size, seed)
+    return metrics_from_credit(found, credit, query_length, types, batch_size)
+
+
 def ingest(
     sources: Sources,
     catalog_path: str,
@@ -111,13 +137,15 @@ def ingest(
 
     Safe to rerun after a failure: rows already stored are skipped by identity, so nothing is
     stored twice. Metrics count the rows found before the write; when ``metrics_path`` is given
-    they are appended there as a table, one ``run_id`` per run.
+    they are appended there as a table, one ``run_id`` per run. The hits are read once: one
+    aggregate gives both the candidates and each one's batch credit.
     """
     spark = sources.hits.sparkSession
     catalog = read_catalog(spark, catalog_path)
-    found = discover_and_enrich(sources, catalog, query_length, types, as_of)
+    credit = materialize(credited_symbols(sources.hits, query_length, types, batch_size, seed))
+    found = enrich(credit.select("type", "symbol"), sources, catalog, as_of)
     appended = delta_append(found, catalog_path, types=types)
-    metrics = materialize(batch_metrics(appended, sources.hits, query_length, types, batch_size, seed))
+    metrics = materialize(metrics_from_credit(appended, credit, query_length, types, batch_size))
     if metrics_path:
         run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
         metrics.withColumn("run_id", F.lit(run)).write.mode("append").partitionBy("run_id").parquet(
@@ -135,8 +163,9 @@ def batch_metrics_job(
 ) -> DataFrame:
     """Metrics of an ingest of the folder's tables against its stored catalog; writes nothing."""
     sources = read_sources(spark, folder)
-    found = discover_and_enrich(sources, read_source(spark, folder, "catalog_rows"), query_length)
-    return batch_metrics(found, sources.hits, query_length, ASSET_TYPES, batch_size, seed)
+    credit = materialize(credited_symbols(sources.hits, query_length, ASSET_TYPES, batch_size, seed))
+    found = enrich(credit.select("type", "symbol"), sources, read_source(spark, folder, "catalog_rows"))
+    return metrics_from_credit(found, credit, query_length, ASSET_TYPES, batch_size)
 
 
 # ---------------------------------------------------------------- explicit symbols
@@ -261,11 +290,11 @@ def run_ingest_requests(
     """
     spark = requests.sparkSession
     catalog = read_catalog(spark, catalog_path)
-    first = _earliest(request_candidates(requests, sources.hits), ["requested_at", "request_id"], [])
+    first = materialize(_earliest(request_candidates(requests, sources.hits), ["requested_at", "request_id"], []))
     credited = first.withColumn("added", utc_date("requested_at"))
-    rows = enrich_credited(credited, sources, catalog, extra=["request_id"])
-    appended = delta_append(rows.select(*CATALOG_COLUMNS), catalog_path, types=ASSET_TYPES)
-    request_of = rows.select("type", "symbol", "request_id").distinct()
+    rows = enrich_credited(credited, sources, catalog)
+    appended = delta_append(rows, catalog_path, types=ASSET_TYPES)
+    request_of = first.select("type", "symbol", "request_id")
     return appended.join(request_of, ["type", "symbol"], "left").select(*CATALOG_COLUMNS, "request_id")
 
 
@@ -350,7 +379,8 @@ def table_ingest(
     as_of: AsOf = None,
 ) -> IngestResult:
     """:func:`ingest` into one table per asset type instead of the Parquet catalog."""
-    found = discover_and_enrich(sources, store.stored(types), query_length, types, as_of)
+    credit = materialize(credited_symbols(sources.hits, query_length, types, batch_size, seed))
+    found = enrich(credit.select("type", "symbol"), sources, store.stored(types), as_of)
     appended = store.delta_append(found)
-    metrics = batch_metrics(appended, sources.hits, query_length, types, batch_size, seed)
+    metrics = materialize(metrics_from_credit(appended, credit, query_length, types, batch_size))
     return IngestResult(appended, metrics)
