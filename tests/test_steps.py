@@ -36,6 +36,7 @@ JOBS = {
     "distinct_rows": steps.distinct_rows_job,
     "sort_by_symbol": steps.sort_by_symbol_job,
     "cluster_sort": steps.cluster_sort_job,
+    "batch_terms": steps.batch_terms_job,
 }
 
 

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tickerlake.functions.columns import normalized_type
+from tickerlake.functions.columns import is_search_term, normalized_type, term_index
 from tickerlake.operators import merge, normalize, responses, search, terms
 from tickerlake.operators.normalize import RESPONSE_BOOKKEEPING
 from tickerlake.sources.catalog import read_catalog, read_catalog_types
@@ -178,3 +178,18 @@ def sort_by_symbol_job(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_sort_job(spark: SparkSession, folder: str) -> DataFrame:
     return merge.cluster_sort(_table(spark, folder, "catalog_rows"))
 
+
+
+def batch_terms_job(
+    spark: SparkSession, folder: str, query_length: int = 2, batch_size: int = 1000, seed: int = 0
+) -> DataFrame:
+    """The distinct recorded search terms of the term space, with their generation index,
+    shuffled position and batch: which batch of a run issued each term."""
+    hits = _table(spark, folder, "lookup_hits")
+    recorded = hits.select("term").where(is_search_term("term", query_length)).distinct()
+    return recorded.select(
+        "term",
+        term_index("term", query_length).alias("term_id"),
+        terms.term_position("term", query_length, seed).alias("position"),
+        terms.term_batch("term", query_length, batch_size, seed).alias("batch"),
+    )
