@@ -251,7 +251,7 @@ def request_candidates(requests: DataFrame, hits: DataFrame) -> DataFrame:
     by_term = (
         typed.where(F.col("terms").isNotNull())
         .select("request_id", "requested_at", "type", F.explode("terms").alias("term"))
-        .join(found.distinct(), ["type", "term"])
+        .join(found, ["type", "term"])
         .select("type", "symbol", "request_id", "requested_at")
     )
     by_symbol = typed.where(F.col("symbols").isNotNull()).select(

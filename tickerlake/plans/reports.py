@@ -248,13 +248,18 @@ def top_hit_symbols(hits: DataFrame, k: int = 20) -> DataFrame:
 def source_disagreements(quote_type: DataFrame, quotes: DataFrame) -> DataFrame:
     """Symbols whose current quote-type and quote rows differ on exchange or type.
 
-    A null never agrees with anything, including another null.
+    A null never agrees with anything, including another null. Each side is reduced to its
+    distinct combinations before the join, so repeated rows never multiply.
     """
-    qt = current_rows(quote_type).select(
-        "symbol", F.col("exchange").alias("qt_exchange"), F.lower("quote_type").alias("qt_type")
+    qt = (
+        current_rows(quote_type)
+        .select("symbol", F.col("exchange").alias("qt_exchange"), F.lower("quote_type").alias("qt_type"))
+        .distinct()
     )
-    q = current_rows(quotes).select(
-        "symbol", F.col("exchange").alias("q_exchange"), F.lower("quote_type").alias("q_type")
+    q = (
+        current_rows(quotes)
+        .select("symbol", F.col("exchange").alias("q_exchange"), F.lower("quote_type").alias("q_type"))
+        .distinct()
     )
     agree = F.coalesce(F.col("qt_exchange") == F.col("q_exchange"), F.lit(False)) & F.coalesce(
         F.col("qt_type") == F.col("q_type"), F.lit(False)
