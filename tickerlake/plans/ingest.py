@@ -206,16 +206,12 @@ def ingest_symbols(
 # ---------------------------------------------------------------- runs attributed to a date
 
 
-def enrich_credited(
-    credited: DataFrame, sources: Sources, catalog: DataFrame, extra: Sequence[str] = ()
-) -> DataFrame:
-    """Enriched rows of ``credited (type, symbol, added, *extra)``: each pair is enriched once,
-    and its rows carry the load date (and ``extra`` columns) of the run credited with it."""
+def enrich_credited(credited: DataFrame, sources: Sources, catalog: DataFrame) -> DataFrame:
+    """Enriched rows of ``credited (type, symbol, added)``: each pair is enriched once, and its
+    rows carry the load date of the run credited with it."""
     wanted = wanted_symbols(credited, sources, catalog)
-    rows = merged_rows(wanted, sources).join(
-        credited.select("type", "symbol", "added", *extra), ["type", "symbol"]
-    )
-    return catalog_rows(rows, F.col("added"), keep=extra).distinct()
+    rows = merged_rows(wanted, sources).join(credited.select("type", "symbol", "added"), ["type", "symbol"])
+    return catalog_rows(rows, F.col("added")).distinct()
 
 
 def _earliest(candidates: DataFrame, order: Sequence[str], carried: Sequence[str]) -> DataFrame:
