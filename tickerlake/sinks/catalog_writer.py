@@ -100,7 +100,8 @@ FOLDERS_PER_TASK = 8
 
 def append_tasks(rows: DataFrame, partition_columns: Sequence[str] = PARTITION_COLUMNS) -> int:
     """Write tasks for a (checkpointed) batch: one per ``FOLDERS_PER_TASK`` partition folders
-    it touches and at least one per file's worth of rows, at most the cluster's parallelism.
+    it touches and at least one per file's worth of rows, at most the cluster's parallelism;
+    0 for an empty batch.
 
     Range partitioning gives each task a contiguous run of folders, so a write makes about one
     file per folder plus one per task, and small appends still write their folders in parallel.
@@ -109,6 +110,8 @@ def append_tasks(rows: DataFrame, partition_columns: Sequence[str] = PARTITION_C
         F.count(F.lit(1)).alias("n"),
         F.count_distinct(F.struct(*partition_columns)).alias("folders"),
     ).first()
+    if stats.n == 0:
+        return 0
     wanted = max(
         math.ceil(stats.folders / FOLDERS_PER_TASK), math.ceil(stats.n / MAX_ROWS_PER_FILE), 1
     )
@@ -142,8 +145,9 @@ def delta_append(
     if types is not None:
         stored = stored.where(F.col("type").isin(types))
     new = materialize(delta_rows(batch, stored.select(*identity), identity))
-    if not new.isEmpty():
-        write_partitioned(new, catalog_path, mode="append", num_partitions=append_tasks(new))
+    tasks = append_tasks(new)
+    if tasks:
+        write_partitioned(new, catalog_path, mode="append", num_partitions=tasks)
     return new
 
 
