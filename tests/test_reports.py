@@ -12,6 +12,7 @@ JOBS = {
     "discover_and_enrich": enrich.discover_and_enrich_job,
     "latest_identity": reports.latest_identity_job,
     "symbol_renames": reports.symbol_renames_job,
+    "catalog_changes": reports.catalog_changes_job,
     "symbol_first_seen": reports.symbol_first_seen_job,
     "catalog_as_of": reports.catalog_as_of_job,
     "additions_by_date": reports.additions_by_date_job,

@@ -62,6 +62,28 @@ def symbol_renames(catalog: DataFrame) -> DataFrame:
     )
 
 
+def catalog_changes(catalog: DataFrame) -> DataFrame:
+    """Identity changes of each ``(type, symbol, exchange)``: every identity after the first,
+    with the date it was first stored and the identity it followed.
+
+    Rows are first reduced to one per identity (its first ``added``), so the window that orders
+    an instrument's identities sees a handful of rows however often the catalog repeated them.
+    Identities first stored on the same day are ordered by their values, nulls first.
+    """
+    keys = ["type", "symbol", "exchange"]
+    names = ["short_name", "long_name", "market", "underlying_symbol"]
+    firsts = catalog.groupBy(*keys, *names).agg(F.min("added").alias("changed_on"))
+    order = Window.partitionBy(*keys).orderBy("changed_on", *[F.col(c).asc_nulls_first() for c in names])
+    ranked = firsts.select(
+        *keys,
+        "changed_on",
+        *[F.lag(c).over(order).alias(f"old_{c}") for c in names],
+        *names,
+        F.row_number().over(order).alias("nth"),
+    )
+    return ranked.where(F.col("nth") > 1).drop("nth")
+
+
 def symbol_first_seen(catalog: DataFrame) -> DataFrame:
     """When each symbol was first stored per type, with its row and exchange counts."""
     return catalog.groupBy("type", "symbol").agg(
@@ -328,6 +350,10 @@ def symbol_renames_job(spark: SparkSession, folder: str) -> DataFrame:
     return symbol_renames(_catalog(spark, folder))
 
 
+def catalog_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_changes(_catalog(spark, folder))
+
+
 def symbol_first_seen_job(spark: SparkSession, folder: str) -> DataFrame:
     return symbol_first_seen(_catalog(spark, folder))
 
