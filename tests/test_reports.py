@@ -30,6 +30,8 @@ JOBS = {
     "profile_only_symbols": reports.profile_only_symbols_job,
     "unresolved_symbols": reports.unresolved_symbols_job,
     "repeat_invalid_symbols": reports.repeat_invalid_symbols_job,
+    "stale_symbols": reports.stale_symbols_job,
+    "enrichment_gaps": reports.enrichment_gaps_job,
 }
 
 SCALES = ("sf0.001", "sf0.01", "odd")

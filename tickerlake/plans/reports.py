@@ -9,6 +9,7 @@ one task.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tickerlake.functions.columns import is_search_term, utc_date
 from tickerlake.functions.text import name_key
 from tickerlake.operators.responses import current_rows, valid_symbols
 from tickerlake.operators.search import typed_hits
-from tickerlake.schema import CATALOG_COLUMNS
+from tickerlake.schema import CATALOG_COLUMNS, MODULE_COLUMNS
 from tickerlake.sources.tables import read_source
 
 # ---------------------------------------------------------------- catalog history and size
@@ -170,6 +171,67 @@ def null_profile_by_type(catalog: DataFrame) -> DataFrame:
     )
 
 
+def enrichment_gaps(
+    catalog: DataFrame, quote_type: DataFrame, quotes: DataFrame, profile: DataFrame
+) -> DataFrame:
+    """Per asset type and fetch module, the catalog rows left empty by that module.
+
+    ``null_rows`` counts rows whose every column from the module is null; ``unanswered_rows``
+    counts those whose symbol has no response row in the module at all, so that a refetch of
+    just those symbols may fill them, while the rest were answered with nothing. Catalog rows are
+    first reduced to one row per ``(type, symbol)`` and the three response tables to one row per
+    symbol, both as partial aggregates, so the single join on ``symbol`` sees no repeated key.
+    """
+    responses = {"quote_type": quote_type, "quotes": quotes, "profile": profile}
+    empty = {
+        module: reduce(lambda a, b: a & b, [F.col(c).isNull() for c in columns])
+        for module, columns in MODULE_COLUMNS.items()
+    }
+    per_symbol = catalog.groupBy("type", "symbol").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(test).alias(f"{module}_null") for module, test in empty.items()],
+    )
+    flags = [
+        rows.where(F.col("symbol").isNotNull()).select(
+            "symbol", *[F.lit(other == module).alias(f"{other}_answered") for other in responses]
+        )
+        for module, rows in responses.items()
+    ]
+    answered = (
+        reduce(DataFrame.unionByName, flags)
+        .groupBy("symbol")
+        .agg(*[F.max(f"{module}_answered").alias(f"{module}_answered") for module in responses])
+    )
+    joined = per_symbol.join(answered, "symbol", "left")
+    per_type = joined.groupBy("type").agg(
+        F.sum("rows").alias("rows"),
+        *[F.sum(f"{module}_null").alias(f"{module}_null") for module in responses],
+        *[
+            F.sum(
+                F.when(F.coalesce(F.col(f"{module}_answered"), F.lit(False)), F.lit(0)).otherwise(
+                    F.col(f"{module}_null")
+                )
+            ).alias(f"{module}_unanswered")
+            for module in responses
+        ],
+    )
+    by_module = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(module).alias("module"),
+                    F.col(f"{module}_null").alias("null_rows"),
+                    F.col(f"{module}_unanswered").alias("unanswered_rows"),
+                )
+                for module in responses
+            ]
+        )
+    ).alias("gap")
+    return per_type.select("type", "rows", by_module).select(
+        "type", "gap.module", "rows", "gap.null_rows", "gap.unanswered_rows"
+    )
+
+
 # ---------------------------------------------------------------- search hits
 
 
@@ -264,6 +326,37 @@ def top_hit_symbols(hits: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def stale_symbols(catalog: DataFrame, hits: DataFrame, window_days: int = 90) -> DataFrame:
+    """Stored ``(type, symbol)`` pairs that no search of that type returned in the
+    ``window_days`` before the latest fetch: candidates for a delisting review.
+
+    ``first_added`` is the first date the pair was stored and ``last_hit_at`` the latest fetch
+    that returned it for a search of its type, null when none did; hits without a fetch time do
+    not count as recent. Both sides are reduced to one row per ``(type, symbol)`` before the
+    join, the hits by a partial aggregate, so a symbol returned for a large share of all hits
+    adds one row per task to the shuffle. The latest fetch is a scalar subquery.
+    """
+    latest = hits.select(F.max("fetched_at")).scalar()
+    cutoff = latest - F.make_dt_interval(days=F.lit(window_days))
+    stored = (
+        catalog.where(F.col("type").isNotNull() & F.col("symbol").isNotNull())
+        .groupBy("type", "symbol")
+        .agg(F.min("added").alias("first_added"))
+    )
+    seen = (
+        typed_hits(hits)
+        .where(F.col("symbol").isNotNull())
+        .groupBy(F.col("requested_type").alias("type"), "symbol")
+        .agg(F.max("fetched_at").alias("last_hit_at"))
+    )
+    last = F.col("last_hit_at")
+    return (
+        stored.join(seen, ["type", "symbol"], "left")
+        .where(last.isNull() | (last < cutoff))
+        .select("type", "symbol", "first_added", "last_hit_at")
+    )
+
+
 # ---------------------------------------------------------------- validation and fetch responses
 
 
@@ -435,3 +528,16 @@ def unresolved_symbols_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_invalid_symbols_job(spark: SparkSession, folder: str) -> DataFrame:
     return repeat_invalid_symbols(read_source(spark, folder, "validations"))
+
+
+def stale_symbols_job(spark: SparkSession, folder: str, window_days: int = 90) -> DataFrame:
+    return stale_symbols(_catalog(spark, folder), _hits(spark, folder), window_days)
+
+
+def enrichment_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    return enrichment_gaps(
+        _catalog(spark, folder),
+        read_source(spark, folder, "quote_type_responses"),
+        read_source(spark, folder, "quote_responses"),
+        read_source(spark, folder, "profile_responses"),
+    )

@@ -86,6 +86,38 @@ CATALOG_SCHEMA = T.StructType(
 )
 CATALOG_COLUMNS: tuple[str, ...] = tuple(f.name for f in CATALOG_SCHEMA.fields)
 
+# Catalog columns filled by each fetch module; ``symbol``, ``exchange``, ``type`` and ``added``
+# come from several modules or from the load itself.
+MODULE_COLUMNS: dict[str, tuple[str, ...]] = {
+    "quote_type": (
+        "first_trade_date",
+        "gmt_off_set_milliseconds",
+        "long_name",
+        "short_name",
+        "timezone",
+        "underlying_symbol",
+    ),
+    "quotes": ("currency", "market", "exchange_data_delay", "exchange_name"),
+    "profile": (
+        "address1",
+        "address2",
+        "city",
+        "country",
+        "fax",
+        "full_time_employees",
+        "industry",
+        "industry_disp",
+        "industry_key",
+        "phone",
+        "sector",
+        "sector_disp",
+        "sector_key",
+        "state",
+        "website",
+        "zip",
+    ),
+}
+
 _TS = T.TimestampType()
 
 LOOKUP_HITS_SCHEMA = T.StructType(
