@@ -32,6 +32,7 @@ JOBS = {
     "repeat_invalid_symbols": reports.repeat_invalid_symbols_job,
     "stale_symbols": reports.stale_symbols_job,
     "enrichment_gaps": reports.enrichment_gaps_job,
+    "validation_flips": reports.validation_flips_job,
 }
 
 SCALES = ("sf0.001", "sf0.01", "odd")
@@ -86,3 +87,37 @@ def test_batch_metrics_sum_to_discovery(spark, data_root):
         assert len({r.batch for r in rows}) == -(-1482 // batch_size)
         assert sum(r.lookup_queries for r in rows) == 1482 * 7
         assert sum(r.new_data for r in rows) == enrich.discover_and_enrich_job(spark, folder).count()
+
+
+def test_validation_flips_latest_answer_and_ties(spark):
+    import datetime as dt
+
+    from tickerlake.schema import VALIDATIONS_SCHEMA
+
+    t1 = dt.datetime(2025, 3, 1, 12, 0)
+    t2 = dt.datetime(2025, 3, 2, 12, 0)
+    # Made-up validation answers: flips, a tie on time broken by run, a null time, null answers.
+    rows = [
+        ("AAA", True, 1, t1),
+        ("AAA", False, 2, t2),
+        ("BBB", False, 1, t2),
+        ("BBB", True, 2, t2),
+        ("CCC", True, 1, t1),
+        ("CCC", False, 2, None),
+        ("DDD", True, 1, t1),
+        ("DDD", None, 2, t2),
+        ("EEE", False, 1, t1),
+        ("EEE", False, 1, t1),
+        (None, True, 1, t1),
+        (None, False, 2, t2),
+    ]
+    got = {
+        r.symbol: (r.checks, r.true_answers, r.false_answers, r.latest_valid)
+        for r in reports.validation_flips(spark.createDataFrame(rows, VALIDATIONS_SCHEMA)).collect()
+    }
+    assert got == {
+        "AAA": (2, 1, 1, False),
+        "BBB": (2, 1, 1, True),
+        "CCC": (2, 1, 1, True),
+        None: (2, 1, 1, False),
+    }

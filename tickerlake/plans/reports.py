@@ -424,6 +424,37 @@ def repeat_invalid_symbols(validations: DataFrame) -> DataFrame:
     )
 
 
+def validation_flips(validations: DataFrame) -> DataFrame:
+    """Symbols the validation service answered both true and false, over all their checks.
+
+    ``latest_valid`` is the answer of the latest check (greatest ``validated_at``, then
+    ``run_id``, then answer, nulls lowest), so a reviewer sees where the symbol stands now. One
+    partial aggregate per symbol; no window orders a symbol's checks.
+    """
+    latest = F.max(F.struct("validated_at", "run_id", "valid"))
+    return (
+        validations.groupBy("symbol")
+        .agg(
+            F.count(F.lit(1)).alias("checks"),
+            F.count_if(F.col("valid") == F.lit(True)).alias("true_answers"),
+            F.count_if(F.col("valid") == F.lit(False)).alias("false_answers"),
+            F.min("validated_at").alias("first_checked"),
+            F.max("validated_at").alias("last_checked"),
+            latest.alias("latest"),
+        )
+        .where((F.col("true_answers") >= 1) & (F.col("false_answers") >= 1))
+        .select(
+            "symbol",
+            "checks",
+            "true_answers",
+            "false_answers",
+            "first_checked",
+            "last_checked",
+            F.col("latest.valid").alias("latest_valid"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 
@@ -541,3 +572,7 @@ def enrichment_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
         read_source(spark, folder, "quote_responses"),
         read_source(spark, folder, "profile_responses"),
     )
+
+
+def validation_flips_job(spark: SparkSession, folder: str) -> DataFrame:
+    return validation_flips(read_source(spark, folder, "validations"))
