@@ -33,6 +33,7 @@ JOBS = {
     "stale_symbols": reports.stale_symbols_job,
     "enrichment_gaps": reports.enrichment_gaps_job,
     "validation_flips": reports.validation_flips_job,
+    "exchange_moves": reports.exchange_moves_job,
 }
 
 SCALES = ("sf0.001", "sf0.01", "odd")

@@ -387,6 +387,52 @@ def source_disagreements(quote_type: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def exchange_moves(catalog: DataFrame, quote_type: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Stored ``(type, symbol)`` pairs whose current quote-type or quote answer names an
+    exchange that no stored row of that pair has: candidates for a listing move.
+
+    Returns the module, the reported exchange, the exchange of the pair's most recently added
+    row (ties to the greatest exchange) and that row's date. The stored side is reduced to one
+    row per ``(type, symbol, exchange)`` and then per ``(type, symbol)`` by partial aggregates
+    before either join.
+    """
+    reported = reduce(
+        DataFrame.unionByName,
+        [
+            current_rows(rows)
+            .where(F.col("exchange").isNotNull() & F.col("quote_type").isNotNull())
+            .select(
+                F.lit(module).alias("module"),
+                F.lower("quote_type").alias("type"),
+                "symbol",
+                F.col("exchange").alias("reported_exchange"),
+            )
+            for module, rows in (("quote_type", quote_type), ("quotes", quotes))
+        ],
+    ).distinct()
+    listings = (
+        catalog.where(F.col("type").isNotNull() & F.col("symbol").isNotNull() & F.col("exchange").isNotNull())
+        .groupBy("type", "symbol", "exchange")
+        .agg(F.max("added").alias("added"))
+    )
+    latest = (
+        listings.groupBy("type", "symbol")
+        .agg(F.max(F.struct("added", "exchange")).alias("last"))
+        .select(
+            "type",
+            "symbol",
+            F.col("last.exchange").alias("stored_exchange"),
+            F.col("last.added").alias("stored_added"),
+        )
+    )
+    known = listings.select("type", "symbol", F.col("exchange").alias("reported_exchange"))
+    return (
+        reported.join(latest, ["type", "symbol"])
+        .join(known, ["type", "symbol", "reported_exchange"], "left_anti")
+        .select("type", "symbol", "module", "reported_exchange", "stored_exchange", "stored_added")
+    )
+
+
 def profile_only_symbols(quote_type: DataFrame, quotes: DataFrame, profile: DataFrame) -> DataFrame:
     """Symbols with a profile but no quote-type or quote row: a catalog drops them for lack of
     a type."""
@@ -576,3 +622,11 @@ def enrichment_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_flips_job(spark: SparkSession, folder: str) -> DataFrame:
     return validation_flips(read_source(spark, folder, "validations"))
+
+
+def exchange_moves_job(spark: SparkSession, folder: str) -> DataFrame:
+    return exchange_moves(
+        _catalog(spark, folder),
+        read_source(spark, folder, "quote_type_responses"),
+        read_source(spark, folder, "quote_responses"),
+    )
