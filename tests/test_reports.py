@@ -34,6 +34,7 @@ JOBS = {
     "enrichment_gaps": reports.enrichment_gaps_job,
     "validation_flips": reports.validation_flips_job,
     "exchange_moves": reports.exchange_moves_job,
+    "late_hit_novelty": reports.late_hit_novelty_job,
 }
 
 SCALES = ("sf0.001", "sf0.01", "odd")
@@ -122,3 +123,37 @@ def test_validation_flips_latest_answer_and_ties(spark):
         "CCC": (2, 1, 1, True),
         None: (2, 1, 1, False),
     }
+
+
+def test_late_hit_novelty_bands_and_edges(spark):
+    import datetime as dt
+
+    from tickerlake.schema import CATALOG_SCHEMA, LOOKUP_HITS_SCHEMA
+
+    t = dt.datetime(2025, 6, 1, 0, 0)
+    hour, day = dt.timedelta(hours=1), dt.timedelta(days=1)
+
+    def hit(kind, symbol, delay):
+        landed = None if delay is None else t + delay
+        return ("ab", kind, symbol, "X", None, None, None, 0, 1, 1, t, landed)
+
+    # Made-up hits: delays on and around each band edge, an unknown delay, a stored pair.
+    hits = [
+        hit("equity", "ONTIME", hour),
+        hit("equity", "DAY", day),
+        hit("equity", "WEEK", 7 * day),
+        hit("equity", "LONG", 7 * day + hour),
+        hit(" ETF", "MIXED", 2 * day),
+        hit("etf", "MIXED", None),
+        hit("equity", "EARLY", 3 * day),
+        hit("equity", "EARLY", hour / 2),
+        hit("equity", "STORED", 3 * day),
+        hit("stock", "UNKNOWN", 3 * day),
+    ]
+    stored = [{"symbol": "STORED", "type": "equity"}]
+    catalog = spark.createDataFrame([tuple(r.get(f.name) for f in CATALOG_SCHEMA.fields) for r in stored], CATALOG_SCHEMA)
+    got = {
+        (r.type, r.delay_band): r.symbols
+        for r in reports.late_hit_novelty(spark.createDataFrame(hits, LOOKUP_HITS_SCHEMA), catalog).collect()
+    }
+    assert got == {("equity", "up_to_1d"): 1, ("equity", "1d_to_7d"): 1, ("equity", "over_7d"): 1, ("etf", "1d_to_7d"): 1}

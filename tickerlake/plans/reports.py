@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tickerlake.functions.columns import is_search_term, utc_date
 from tickerlake.functions.text import name_key
 from tickerlake.operators.responses import current_rows, valid_symbols
-from tickerlake.operators.search import typed_hits
+from tickerlake.operators.search import new_symbols, typed_hits
 from tickerlake.schema import CATALOG_COLUMNS, MODULE_COLUMNS
 from tickerlake.sources.tables import read_source
 
@@ -259,6 +259,36 @@ def late_landed_hits(hits: DataFrame, threshold_seconds: int = 3600) -> DataFram
     )
 
 
+def late_hit_novelty(hits: DataFrame, catalog: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
+    """New ``(type, symbol)`` pairs that only late-landed hits found, per band of delay.
+
+    A pair counts when every hit of it with a known delay landed more than
+    ``threshold_seconds`` after its fetch and no row of it is stored; its band is that of its
+    shortest delay (``up_to_1d``, ``1d_to_7d``, ``over_7d``). This sizes what a job that reads
+    hits in landing order finds only later. Hits are reduced per pair by a partial aggregate
+    before the anti-join with the stored pairs.
+    """
+    delay = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
+    per_pair = (
+        typed_hits(hits)
+        .where(F.col("symbol").isNotNull())
+        .groupBy(F.col("requested_type").alias("type"), "symbol")
+        .agg(F.min(delay).alias("delay"))
+        .where(F.col("delay") > F.lit(threshold_seconds * 1_000_000))
+    )
+    day = 86_400_000_000
+    band = (
+        F.when(F.col("delay") <= F.lit(day), F.lit("up_to_1d"))
+        .when(F.col("delay") <= F.lit(7 * day), F.lit("1d_to_7d"))
+        .otherwise(F.lit("over_7d"))
+    )
+    return (
+        new_symbols(per_pair, catalog)
+        .groupBy("type", band.alias("delay_band"))
+        .agg(F.count(F.lit(1)).alias("symbols"))
+    )
+
+
 def term_yield(hits: DataFrame, max_length: int = 4) -> DataFrame:
     """Distinct terms, hits and distinct symbols per asset type and term length."""
     typed = typed_hits(hits).where(is_search_term("term", max_length))
@@ -630,3 +660,7 @@ def exchange_moves_job(spark: SparkSession, folder: str) -> DataFrame:
         read_source(spark, folder, "quote_type_responses"),
         read_source(spark, folder, "quote_responses"),
     )
+
+
+def late_hit_novelty_job(spark: SparkSession, folder: str) -> DataFrame:
+    return late_hit_novelty(_hits(spark, folder), _catalog(spark, folder))
