@@ -504,7 +504,7 @@ def validation_flips(validations: DataFrame) -> DataFrame:
     """Symbols the validation service answered both true and false, over all their checks.
 
     ``latest_valid`` is the answer of the latest check (greatest ``validated_at``, then
-    ``run_id``, then answer, nulls lowest), so a reviewer sees where the symbol stands now. One
+    ``run_id``, then answer, nulls lowest), so the audit shows where the symbol stands now. One
     partial aggregate per symbol; no window orders a symbol's checks.
     """
     latest = F.max(F.struct("validated_at", "run_id", "valid"))
