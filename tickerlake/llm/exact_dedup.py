@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.storage import SPACES, stage, whole_text
@@ -84,10 +84,19 @@ def may_contain(keys: np.ndarray, seed: int, segment: int, table: np.ndarray) ->
     return table[a] ^ table[b] ^ table[c] == prints
 
 
+def normalised(text: str) -> Column:
+    """The text with each run of white space as one blank; null as empty."""
+    return F.regexp_replace(whole_text(text), SPACES, " ")
+
+
+def text_digest(text: str) -> Column:
+    """SHA-256 of the normalised text."""
+    return F.unhex(F.sha2(normalised(text), 256))
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, digest, n_bytes) of every document, runs of white space read as one blank."""
-    text = F.regexp_replace(whole_text(), SPACES, " ")
-    return docs.select("doc_id", text.alias("_text")).select(
+    """(row, doc_id, digest, n_bytes) of every document."""
+    return docs.select("doc_id", normalised("text").alias("_text")).select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.unhex(F.sha2("_text", 256)).alias("digest"),

@@ -17,6 +17,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -160,7 +161,7 @@ def load_model(path: str) -> PieceModel:
 
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """(first, end) of neighbouring rows with about ``most`` bytes of text, one row at least."""
-    sizes = np.asarray(pa.compute.binary_length(texts).fill_null(0))
+    sizes = np.asarray(pc.binary_length(texts).fill_null(0))
     first, held = 0, 0
     for i, n in enumerate(sizes.tolist()):
         if held and held + n > most:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm import (
     exact_dedup,
+    jaccard_join,
     line_dedup,
     mixing,
     pieces,
@@ -80,3 +81,8 @@ def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
 def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest inner products of each vector whose id is divisible by 20."""
     return vector_search.top_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near duplicates that it belongs to."""
+    return jaccard_join.near_duplicates(_table(spark, folder, "documents"))

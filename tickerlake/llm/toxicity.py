@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,7 +107,7 @@ def fragment_counts(sample: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for c in (0, 1):
-                texts = batch.filter(pa.compute.equal(batch.column("toxic"), c)).column("text").to_pylist()
+                texts = batch.filter(pc.equal(batch.column("toxic"), c)).column("text").to_pylist()
                 for i in range(0, len(texts), 200):
                     found = Counter(f for t in texts[i : i + 200] for f in fragments(t))
                     n = pa.array(list(found.values()), pa.int64())

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,7 +57,7 @@ def rotation(vectors: DataFrame, width: int) -> np.ndarray:
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     """Vectors as rows, shorter ones filled up with zeros."""
-    sizes = np.asarray(pa.compute.list_value_length(column))
+    sizes = np.asarray(pc.list_value_length(column))
     out = np.zeros((len(column), width))
     out[np.arange(width) < sizes[:, None]] = column.flatten().to_numpy()
     return out
