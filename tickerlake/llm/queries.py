@@ -12,6 +12,7 @@ from tickerlake.llm import (
     jaccard_join,
     line_dedup,
     mixing,
+    passage_dedup,
     pieces,
     secret_scan,
     toxicity,
@@ -86,3 +87,9 @@ def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near duplicates that it belongs to."""
     return jaccard_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    found = passage_dedup.drop_repeated_passages(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -24,7 +24,7 @@ VALUES[[32, 9, 10, 11, 12, 13]] = 0
 
 
 @lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """ODD^i and its inverse modulo 2^64 for i below n."""
     inverse = np.uint64(pow(int(ODD), -1, 2**64))
     steps = np.empty((2, n), np.uint64)
@@ -42,7 +42,7 @@ def shingle_sets(texts: list[str]) -> list[np.ndarray]:
     parts = [t.encode() for t in texts]
     data = np.frombuffer(b" " + b" ".join(parts) + b" ", np.uint8)
     room = 1 << (len(data) - 1).bit_length()
-    powers, inverse = _powers(room)
+    powers, inverse = powers(room)
     value = VALUES[data]
     inside = value != 0
     edge = np.flatnonzero(inside[1:] != inside[:-1]) + 1
