@@ -69,6 +69,8 @@ def repeated_starts(fragments: list[bytes], identity: np.ndarray) -> np.ndarray:
     because they overlap isn't taken for a repeat.
     """
     text = np.frombuffer(b"".join(fragments), np.uint8)
+    if not len(text):
+        return np.zeros(0, bool)
     words = eight_letters(text)
     lengths = np.array([len(f) for f in fragments])
     left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(text))
@@ -98,7 +100,7 @@ def _anchor_table(texts: DataFrame) -> DataFrame:
 
 
 def _fragments(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(key, doc, first, body): the text around the wanted anchors."""
+    """(key, doc, first, at, body): the text around the wanted anchors, which stand at ``at`` in it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,28 +110,50 @@ def _fragments(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 first = np.maximum(at - SPREAD, 0)
                 yield pa.RecordBatch.from_arrays(
                     [row.column("keys").flatten(), pa.array(np.repeat(row.column("doc").to_numpy(), len(at))), pa.array(first.astype(np.int32)),
+                     pa.array((at - first).astype(np.int32)),
                      pa.array([text[a:b] for a, b in zip(first.tolist(), (at + PASSAGE).tolist())], pa.binary())],
-                    names=["key", "doc", "first", "body"],
+                    names=["key", "doc", "first", "at", "body"],
                 )
 
     places = wanted.groupBy("doc").agg(F.collect_list("key").alias("keys"), F.collect_list("at").alias("ats"))
-    return texts.dropDuplicates(["doc"]).join(places, "doc").mapInArrow(cut, "key long, doc long, first int, body binary")
+    return texts.dropDuplicates(["doc"]).join(places, "doc").mapInArrow(cut, "key long, doc long, first int, at int, body binary")
+
+
+def promising(keys: np.ndarray, ats: np.ndarray, bodies: list[bytes]) -> list[tuple[int, int, int]]:
+    """(fragment, from, to): the parts of fragments that can hold a repeated passage.
+
+    A passage around an anchor reaches at least ``SPREAD / 2`` bytes to its left or to its right.
+    A side on which no other fragment of the anchor agrees that far can't be part of a repeat.
+    """
+    half = SPREAD // 2
+    sides = []
+    for first, last in ((-half, ANCHOR), (0, ANCHOR + half)):
+        near = [hash((k, b[a + first : a + last])) if a + first >= 0 and a + last <= len(b) else -i - 2**62 for i, (k, a, b) in enumerate(zip(keys, ats, bodies))]
+        _, which, often = np.unique(np.array(near, np.int64), return_inverse=True, return_counts=True)
+        sides.append(often[which] > 1)
+    left, right = sides
+    start = np.where(left, 0, np.maximum(ats - half, 0))
+    end = np.where(right, [len(b) for b in bodies], ats + ANCHOR + half)
+    return [(i, int(start[i]), int(end[i])) for i in np.flatnonzero(left | right)]
 
 
 def _sorted_shards(fragments: DataFrame) -> DataFrame:
     """(doc, first, end) of the text that shards of fragments with common anchors show to repeat."""
 
-    def runs(keys, docs, firsts, bodies) -> pa.RecordBatch:
-        lengths = np.array([len(b) for b in bodies])
+    def runs(keys, docs, firsts, ats, bodies) -> pa.RecordBatch:
+        parts = promising(keys, np.array(ats), bodies)
+        docs, firsts = [docs[i] for i, _, _ in parts], [firsts[i] + a for i, a, _ in parts]
+        bodies = [bodies[i][a:b] for i, a, b in parts]
+        lengths = np.array([len(b) for b in bodies], np.int64)
         offset = np.cumsum(lengths) - lengths
         within = np.arange(lengths.sum()) - np.repeat(offset, lengths)
-        _, number = np.unique(np.array(docs), return_inverse=True)
-        place = np.repeat(np.array(firsts), lengths) + within
+        _, number = np.unique(np.array(docs, np.int64), return_inverse=True)
+        place = np.repeat(np.array(firsts, np.int64), lengths) + within
         flags = repeated_starts(bodies, np.repeat(number, lengths) << 32 | place)
         # A passage never starts in a fragment's last bytes, so runs don't reach over its end.
         edge = np.flatnonzero(np.diff(np.concatenate([[0], flags.astype(np.int8), [0]])))
         a, b = edge[::2], edge[1::2]
-        doc = np.repeat(np.array(docs), lengths)
+        doc = np.repeat(np.array(docs, np.int64), lengths)
         return pa.RecordBatch.from_arrays(
             [pa.array(doc[a]), pa.array(place[a].astype(np.int32)), pa.array((place[b - 1] + PASSAGE).astype(np.int32))], names=["doc", "first", "end"]
         )
@@ -138,12 +162,12 @@ def _sorted_shards(fragments: DataFrame) -> DataFrame:
         held: list[tuple] = []
         size = 0
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("key", "doc", "first", "body"))):
+            for row in zip(*(batch.column(c).to_pylist() for c in ("key", "doc", "first", "at", "body"))):
                 if size >= SHARD_BYTES and row[0] != held[-1][0]:
                     yield runs(*zip(*held))
                     held, size = [], 0
                 held.append(row)
-                size += len(row[3])
+                size += len(row[-1])
         if held:
             yield runs(*zip(*held))
 

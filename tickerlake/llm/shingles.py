@@ -42,12 +42,12 @@ def shingle_sets(texts: list[str]) -> list[np.ndarray]:
     parts = [t.encode() for t in texts]
     data = np.frombuffer(b" " + b" ".join(parts) + b" ", np.uint8)
     room = 1 << (len(data) - 1).bit_length()
-    powers, inverse = powers(room)
+    power, inverse = powers(room)
     value = VALUES[data]
     inside = value != 0
     edge = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edge[::2], edge[1::2]
-    sums = np.cumsum(value * powers[: len(data)])
+    sums = np.cumsum(value * power[: len(data)])
     words = mix((sums[ends - 1] - sums[starts - 1]) * inverse[starts])
     borders = np.searchsorted(starts, np.cumsum([1] + [len(p) + 1 for p in parts]))
     runs = words.copy()

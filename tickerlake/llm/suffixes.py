@@ -83,7 +83,7 @@ def _rank_by_doubling(names: np.ndarray) -> np.ndarray:
         later = np.zeros(len(rank), np.int64)
         later[:-reach] = rank[reach:] + 1
         key = rank * (len(rank) + 2) + later
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         fresh = np.concatenate([[0], np.cumsum(key[order][1:] != key[order][:-1])])
         rank[order] = fresh
         if fresh[-1] == len(rank) - 1:
