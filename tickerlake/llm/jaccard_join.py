@@ -39,9 +39,19 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
         yield part.column("doc_id"), shingle_sets(part.column("text").to_pylist())
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """1,024 bits: whether a set has an odd number of shingles in each hash bucket.
+
+    Two sets differ in at least as many shingles as their bits do, which rules out most pairs
+    before their shingles are brought together.
+    """
+    odd = np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=1024) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def shingle_profile(docs: DataFrame) -> DataFrame:
-    """Two kinds of rows: (doc_id, set_id, n) for each document, and (token, seen) for shingles
-    that several unlike documents near each other hold."""
+    """Two kinds of rows: (doc_id, set_id, n, parity) for each document, and (token, seen) for
+    shingles that several unlike documents near each other hold."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,13 +60,14 @@ def shingle_profile(docs: DataFrame) -> DataFrame:
                 tokens, seen = np.unique(np.concatenate([np.zeros(0, np.uint64), *unlike.values()]), return_counts=True)
                 tokens, seen = tokens[seen >= FREQUENT_IN_SLICE], seen[seen >= FREQUENT_IN_SLICE]
                 docs_part = [ids, pa.array([set_hash(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())]
+                bits = pa.array([parity(s) for s in sets], pa.list_(pa.int64()))
                 none = lambda n: pa.nulls(n, pa.int64())
-                names = ["doc_id", "set_id", "n", "token", "seen"]
-                yield pa.RecordBatch.from_arrays([*docs_part, none(len(sets)), none(len(sets))], names=names)
+                names = ["doc_id", "set_id", "n", "parity", "token", "seen"]
+                yield pa.RecordBatch.from_arrays([*docs_part, bits, none(len(sets)), none(len(sets))], names=names)
                 m = len(tokens)
-                yield pa.RecordBatch.from_arrays([none(m), none(m), none(m), pa.array(tokens.view(np.int64)), pa.array(seen.astype(np.int64))], names=names)
+                yield pa.RecordBatch.from_arrays([none(m), none(m), none(m), pa.nulls(m, pa.list_(pa.int64())), pa.array(tokens.view(np.int64)), pa.array(seen.astype(np.int64))], names=names)
 
-    return docs.mapInArrow(profile, "doc_id long, set_id long, n long, token long, seen long")
+    return docs.mapInArrow(profile, "doc_id long, set_id long, n long, parity array<long>, token long, seen long")
 
 
 def frequent_shingles(profile: DataFrame) -> np.ndarray:
@@ -114,7 +125,14 @@ def _bit(column: str) -> Column:
 
 def linked_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are similar: 100 * shared >= 75 * all."""
-    needed = stage(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id"), "needed-sets")
+    a, b = (classes.select(F.col("set_id").alias(c), F.struct("n", "parity").alias(f"of_{c}")) for c in "ab")
+    differ = F.aggregate(
+        F.zip_with("of_a.parity", "of_b.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x
+    )
+    # A similarity of 3/4 means that a seventh of both sizes differs, at most.
+    close = 7 * differ <= F.col("of_a.n") + F.col("of_b.n")
+    pairs = stage(pairs.join(a, "a").join(b, "b").where(close).select("a", "b"), "close-pairs")
+    needed = stage(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes.select("set_id", "first_id"), "set_id"), "needed-sets")
     bits = needed.select(_bit("first_id").alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, CAST(bit % 64 AS int))")).alias("bits")
     )
@@ -159,7 +177,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     profile = stage(shingle_profile(texts), "shingle-profile")
     rows = profile.where("token IS NULL").select("doc_id", "set_id", "n")
-    classes = stage(rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "shingle-classes")
+    classes = stage(profile.where("n > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("parity").alias("parity")
+    ), "shingle-classes")
     shared = stage(shared_keys(texts, frequent_shingles(profile)), "shared-keys")
 
     votes = shared.where("set_id <> leader").groupBy("set_id", "leader").agg(F.count(F.lit(1)).alias("keys"))
