@@ -30,7 +30,6 @@ def line_windows(docs: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("text string, n_removed int")
 def without_lines(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
     """Each text without the lines covered by windows that start at the given lines."""
     rows = []
@@ -62,5 +61,6 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", whole_text().alias("text"), F.xxhash64("text").alias("hash_of"))
     joined = keyed.join(covered, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("hash_of") == F.col("hash")), "left")
     n_lines = lambda text: F.when(F.length(text) > 0, F.regexp_count(text, F.lit("\n")) + 1).otherwise(0)
-    left = joined.select("doc_id", n_lines(F.col("text")).alias("n_lines"), without_lines("text", "starts").alias("left"))
+    remove = F.pandas_udf(without_lines, "text string, n_removed int")
+    left = joined.select("doc_id", n_lines(F.col("text")).alias("n_lines"), remove("text", "starts").alias("left"))
     return left.select("doc_id", "left.text", "n_lines", "left.n_removed")

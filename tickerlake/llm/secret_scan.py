@@ -88,7 +88,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     """
     parts = stage(credential_parts(docs), "credential-parts")
     strong = F.col("kind").isin(_of(lambda k: k[5]))
-    reported = parts.where(strong).unionByName(linked_parts(parts))
+    # Where a weak and a strong pattern match the same text, the strong one names it.
+    reported = parts.where(strong).unionByName(linked_parts(parts)).groupBy(*PLACE, "start", "end").agg(F.min("kind").alias("kind"))
     span = F.struct("start", "kind", "end")
     spans = reported.groupBy(*PLACE).agg(
         F.sort_array(F.collect_list(F.when(strong, span))).alias("strong"), F.sort_array(F.collect_list(span)).alias("spans")
