@@ -68,15 +68,17 @@ def empty_to_null(c: str | Column) -> Column:
     return F.nullif(col_of(c), F.lit(""))
 
 
-def is_search_term(c: str | Column, max_length: int, min_length: int = 1) -> Column:
+def is_search_term(c: str | Column, max_length: int | None = None, min_length: int = 1) -> Column:
     """True for strings of ``min_length``..``max_length`` characters over the search alphabet.
+    Without ``max_length``, terms of any length count.
 
     This is exact membership in the generated term space, so hits can be matched to the
     generated terms with a filter instead of a join against millions of generated rows.
     """
     x = col_of(c)
+    length = F.length(x)
     return (
-        F.length(x).between(min_length, max_length)
+        (length >= min_length if max_length is None else length.between(min_length, max_length))
         & (F.translate(x, SEARCH_ALPHABET, "") == F.lit(""))
     )
 

@@ -25,7 +25,7 @@ def delta_rows(
     Repeated batch rows stay repeated. A changed name or market is a new identity; a change in
     any other column (sector, address) is not.
     """
-    known = stored.select(*[F.col(c).alias(f"stored_{c}") for c in identity]).distinct()
+    known = stored.select(*[F.col(c).alias(f"stored_{c}") for c in identity])
     match = reduce(
         lambda a, b: a & b,
         [batch[c].eqNullSafe(known[f"stored_{c}"]) for c in identity],

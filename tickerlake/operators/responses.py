@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,11 +44,12 @@ def filter_valid(keys: DataFrame, validations: DataFrame) -> DataFrame:
 def current_rows(module: DataFrame, key: str = "symbol", at: str = "fetched_at") -> DataFrame:
     """Rows of a response table at their key's latest fetch; duplicates there are kept.
 
-    The latest instant is aggregated per key and joined back on ``(key, instant)``. Unlike a
-    window over the key, a key with very many rows is never held by one task.
+    Spark drops older rows of a key within each task before the shuffle, so a key with very many
+    rows reaches its task as a few. Rows without a key or a fetch time are never current.
     """
-    latest = module.groupBy(key).agg(F.max(at).alias(at))
-    return module.join(latest, [key, at], "left_semi").select(*module.columns)
+    latest = F.rank().over(Window.partitionBy(key).orderBy(F.desc(at)))
+    dated = module.where(F.col(key).isNotNull() & F.col(at).isNotNull())
+    return dated.withColumn("_age", latest).where("_age = 1").select(*module.columns)
 
 
 def answers_for(module: DataFrame, keys: DataFrame, key: str = "symbol") -> DataFrame:

@@ -28,14 +28,10 @@ from tickerlake.operators.terms import batch_count, requested_types, split_keys,
 from tickerlake.plans.enrich import AsOf, enrich, merged_rows, wanted_symbols
 from tickerlake.schema import ASSET_TYPES, CATALOG_COLUMNS, DEFAULT_BATCH_SIZE, DEFAULT_QUERY_LENGTH
 from tickerlake.session import materialize
-from tickerlake.sinks.catalog_writer import delta_append
+from tickerlake.sinks.catalog_writer import delta_append, open_catalog
 from tickerlake.sinks.table_store import TableStore
-from tickerlake.sources.catalog import read_catalog
 from tickerlake.sources.tables import Sources, read_source, read_sources
 
-# Longest generated term a request may ask for; 38**8 terms is far beyond any search budget.
-MAX_QUERY_LENGTH = 8
-
 
 @dataclass(frozen=True)
 class IngestResult:
@@ -141,10 +137,10 @@ def ingest(
     aggregate gives both the candidates and each one's batch credit.
     """
     spark = sources.hits.sparkSession
-    catalog = read_catalog(spark, catalog_path)
+    catalog = open_catalog(spark, catalog_path)
     credit = materialize(credited_symbols(sources.hits, query_length, types, batch_size, seed))
     found = enrich(credit.select("type", "symbol"), sources, catalog, as_of)
-    appended = delta_append(found, catalog_path, types=types)
+    appended = delta_append(found, catalog_path)
     metrics = materialize(metrics_from_credit(appended, credit, query_length, types, batch_size))
     if metrics_path:
         run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
@@ -199,8 +195,8 @@ def ingest_symbols(
     requests: DataFrame, sources: Sources, catalog_path: str, as_of: AsOf = None
 ) -> DataFrame:
     """Appends the enriched rows of explicitly requested symbols; returns what was appended."""
-    catalog = read_catalog(requests.sparkSession, catalog_path)
-    return delta_append(enrich_symbols(requests, sources, catalog, as_of), catalog_path, types=ASSET_TYPES)
+    catalog = open_catalog(requests.sparkSession, catalog_path)
+    return delta_append(enrich_symbols(requests, sources, catalog, as_of), catalog_path)
 
 
 # ---------------------------------------------------------------- runs attributed to a date
@@ -224,16 +220,16 @@ def request_candidates(requests: DataFrame, hits: DataFrame) -> DataFrame:
     """``(type, symbol, request_id, requested_at)`` for everything each request finds.
 
     A request searches its own terms, or else names symbols, or else searches all terms of its
-    query length (default 2). Generated terms are matched by term length: each found
-    ``(type, symbol)`` is reduced to its shortest finding term, and a tiny table of the earliest
-    generated request per ``(type, length)`` (at most seven types times ``MAX_QUERY_LENGTH``
-    rows) is broadcast against it, so no request is ever paired with every hit.
+    query length (default 2); a length below 1 is no valid request and finds nothing. Only the
+    earliest request for each ``(type, term)`` meets the hits, so repeated requests don't multiply
+    them. Generated terms are matched by length: each found ``(type, symbol)`` is reduced to its
+    shortest finding term and meets the earliest request for each ``(type, query length)``.
     """
     terms = F.col("lookup_queries")
     symbols = F.col("symbols")
     has_terms = terms.isNotNull() & (terms != F.lit(""))
     has_symbols = ~has_terms & symbols.isNotNull() & (symbols != F.lit(""))
-    length = F.least(F.coalesce(F.col("query_length"), F.lit(DEFAULT_QUERY_LENGTH)), F.lit(MAX_QUERY_LENGTH))
+    length = F.coalesce(F.col("query_length"), F.lit(DEFAULT_QUERY_LENGTH))
     typed = requests.select(
         "request_id",
         "requested_at",
@@ -244,34 +240,34 @@ def request_candidates(requests: DataFrame, hits: DataFrame) -> DataFrame:
     )
     found = typed_hits(hits).select(F.col("requested_type").alias("type"), "term", "symbol")
 
+    earliest = F.min(F.struct("requested_at", "request_id")).alias("first")
     by_term = (
         typed.where(F.col("terms").isNotNull())
         .select("request_id", "requested_at", "type", F.explode("terms").alias("term"))
-        .join(found, ["type", "term"])
+        .groupBy("type", "term")
+        .agg(earliest)
+        .select("type", "term", "first.*")
+        .join(found.distinct(), ["type", "term"])
         .select("type", "symbol", "request_id", "requested_at")
     )
     by_symbol = typed.where(F.col("symbols").isNotNull()).select(
         "type", F.explode("symbols").alias("symbol"), "request_id", "requested_at"
     )
     generated = (
-        typed.where(F.col("query_length").isNotNull())
-        .select(
-            "type",
-            F.explode(F.sequence(F.lit(1), F.col("query_length"))).alias("length"),
-            "requested_at",
-            "request_id",
-        )
-        .groupBy("type", "length")
-        .agg(F.min(F.struct("requested_at", "request_id")).alias("first"))
-        .select("type", "length", "first.requested_at", "first.request_id")
+        typed.where(F.col("query_length") >= 1)
+        .groupBy("type", "query_length")
+        .agg(earliest)
+        .select("type", "query_length", "first.*")
     )
     shortest = (
-        found.where(is_search_term("term", MAX_QUERY_LENGTH))
+        found.where(is_search_term("term"))
         .groupBy("type", "symbol")
         .agg(F.min(F.length("term")).alias("length"))
     )
-    by_length = shortest.join(F.broadcast(generated), ["type", "length"]).select(
-        "type", "symbol", "request_id", "requested_at"
+    by_length = (
+        shortest.join(generated, "type")
+        .where(F.col("length") <= F.col("query_length"))
+        .select("type", "symbol", "request_id", "requested_at")
     )
     return by_term.unionByName(by_symbol).unionByName(by_length)
 
@@ -285,11 +281,11 @@ def run_ingest_requests(
     are stamped with its request date (UTC) and returned with its ``request_id``.
     """
     spark = requests.sparkSession
-    catalog = read_catalog(spark, catalog_path)
+    catalog = open_catalog(spark, catalog_path)
     first = materialize(_earliest(request_candidates(requests, sources.hits), ["requested_at", "request_id"], []))
     credited = first.withColumn("added", utc_date("requested_at"))
     rows = enrich_credited(credited, sources, catalog)
-    appended = delta_append(rows, catalog_path, types=ASSET_TYPES)
+    appended = delta_append(rows, catalog_path)
     request_of = first.select("type", "symbol", "request_id")
     return appended.join(request_of, ["type", "symbol"], "left").select(*CATALOG_COLUMNS, "request_id")
 
@@ -350,9 +346,9 @@ def scheduled_ingest(
     """Replays a daily schedule over ``[start, end]``; returns the rows the firings append,
     each stamped with the date of the firing that found it."""
     spark = sources.hits.sparkSession
-    catalog = read_catalog(spark, catalog_path)
+    catalog = open_catalog(spark, catalog_path)
     rows = enrich_credited(firing_candidates(sources.hits, schedule, start, end), sources, catalog)
-    return delta_append(rows, catalog_path, types=ASSET_TYPES)
+    return delta_append(rows, catalog_path)
 
 
 def landed_range(hits: DataFrame) -> tuple[dt.date, dt.date]:

@@ -324,13 +324,14 @@ def coverage_by_query_length(hits: DataFrame, max_length: int = 3) -> DataFrame:
     )
 
 
-def approx_distinct_symbols(hits: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct symbols per asset type and exchange."""
+def approx_distinct_symbols(hits: DataFrame) -> DataFrame:
+    """Estimated distinct symbols per asset type and exchange, from a sketch that is exact for
+    small groups and within about 1% for large ones."""
     return (
         typed_hits(hits)
         .groupBy("requested_type", "exchange")
         .agg(
-            F.approx_count_distinct("symbol", relative_error)
+            F.hll_sketch_estimate(F.hll_sketch_agg("symbol", 14))
             .cast(T.DoubleType())
             .alias("symbols_estimate")
         )

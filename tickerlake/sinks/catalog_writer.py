@@ -94,69 +94,88 @@ def write_partitioned(
         out.write.mode(mode).partitionBy(*partition_columns).options(**PARQUET_OPTIONS).parquet(path)
 
 
-# Partition folders one write task covers when an append is spread over tasks.
-FOLDERS_PER_TASK = 8
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
 
+def _of_types(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of the types that a batch has, so that only their folders are read."""
+    types = [r.type for r in batch.select("type").distinct().collect()]
+    known = F.col("type").isin([t for t in types if t is not None])
+    return stored.where(known | F.col("type").isNull() if None in types else known)
 
-def append_tasks(rows: DataFrame, partition_columns: Sequence[str] = PARTITION_COLUMNS) -> int:
-    """Write tasks for a (checkpointed) batch: one per ``FOLDERS_PER_TASK`` partition folders
-    it touches and at least one per file's worth of rows, at most the cluster's parallelism;
-    0 for an empty batch.
 
-    Range partitioning gives each task a contiguous run of folders, so a write makes about one
-    file per folder plus one per task, and small appends still write their folders in parallel.
+def append_log(catalog_path: str) -> str:
+    """The folder beside a catalog that keeps the rows of each append.
+
+    Rewriting the catalog doesn't touch it, so a stream over the log sees every row once.
     """
-    stats = rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct(F.struct(*partition_columns)).alias("folders"),
-    ).first()
-    if stats.n == 0:
-        return 0
-    wanted = max(
-        math.ceil(stats.folders / FOLDERS_PER_TASK), math.ceil(stats.n / MAX_ROWS_PER_FILE), 1
-    )
-    return min(wanted, max(1, rows.sparkSession.sparkContext.defaultParallelism))
+    return f"{catalog_path.rstrip('/')}.appends"
 
 
-def _types_of(rows: DataFrame, limit: int = 1000) -> list[str] | None:
-    """The few distinct types of a batch, to prune the stored catalog to their folders."""
-    types = [r.type for r in rows.select("type").distinct().limit(limit + 1).collect()]
-    return None if len(types) > limit or None in types else types
+def finish_appends(spark: SparkSession, catalog_path: str) -> None:
+    """Stores what is missing of appends that broke off while they wrote.
 
+    Every append first saves its rows beside the catalog. If it fails, some of its files may be
+    stored and others not; a novelty check by symbol would then take the symbol for known. Rows
+    saved completely are compared as whole rows, and the missing ones are written.
+    """
+    fs, log = _hadoop_path(spark, append_log(catalog_path))
+    if not fs.exists(log):
+        return
+    names = {f.getPath().getName() for f in fs.listStatus(log)}
+    for name in sorted(n for n in names if not n.startswith("_") and f"_done-{n}" not in names):
+        saved = f"{append_log(catalog_path)}/{name}"
+        if not fs.exists(_hadoop_path(spark, f"{saved}/_SUCCESS")[1]):
+            continue  # it broke off before the catalog was touched
+        rows = spark.read.schema(CATALOG_SCHEMA).parquet(saved)
+        stored = read_catalog(spark, catalog_path)
+        missing = materialize(rows.subtract(_of_types(stored, rows).select(*rows.columns)))
+        if not missing.isEmpty():
+            write_partitioned(missing, catalog_path)
+        fs.create(_hadoop_path(spark, f"{append_log(catalog_path)}/_done-{name}")[1]).close()
+
+
+def open_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
+    """The stored catalog, earlier appends finished: what an ingest checks novelty against.
+
+    Raises if a rewrite broke off between moving the old files away and the new ones in, when the
+    catalog would look empty.
+    """
+    fs, catalog = _hadoop_path(spark, catalog_path)
+    if not fs.exists(catalog):
+        aside = fs.globStatus(_hadoop_path(spark, f"{catalog_path.rstrip('/')}.replaced-*")[1])
+        if aside:
+            raise FileNotFoundError(f"{catalog_path} is missing; a rewrite left its files in {aside[0].getPath()}")
+    finish_appends(spark, catalog_path)
+    return read_catalog(spark, catalog_path)
 
-def delta_append(
-    rows: DataFrame,
-    catalog_path: str,
-    identity: Sequence[str] = IDENTITY_COLUMNS,
-    types: Sequence[str] | None = None,
-) -> DataFrame:
+
+def delta_append(rows: DataFrame, catalog_path: str, identity: Sequence[str] = IDENTITY_COLUMNS) -> DataFrame:
     """Appends the rows whose identity is not stored yet and returns exactly those rows.
 
     The batch is made whole-row distinct and checkpointed, so its plan runs once, and compared
-    with the stored identities null-safely, reading only the folders of the batch's types. The
-    result is checkpointed too before the append: recomputing it afterwards would find its own
-    rows stored and come out empty. Appending the same batch again adds nothing. ``types``,
-    when the caller knows which types the rows can have, saves listing them.
+    with the stored identities null-safely, reading only the folders of the batch's types. The new
+    rows are saved beside the catalog before the append: recomputing them afterwards would find
+    them stored, and :func:`finish_appends` needs them if the write fails. Appending the same
+    batch again adds nothing.
     """
     spark = rows.sparkSession
     batch = materialize(storage_rows(rows).distinct())
-    stored = read_catalog(spark, catalog_path)
-    types = list(types) if types is not None else _types_of(batch)
-    if types is not None:
-        stored = stored.where(F.col("type").isin(types))
-    new = materialize(delta_rows(batch, stored.select(*identity), identity))
-    tasks = append_tasks(new)
-    if tasks:
-        write_partitioned(new, catalog_path, mode="append", num_partitions=tasks)
+    stored = _of_types(open_catalog(spark, catalog_path), batch)
+    name = uuid.uuid4().hex
+    saved = f"{append_log(catalog_path)}/{name}"
+    delta_rows(batch, stored.select(*identity), identity).write.parquet(saved)
+    new = spark.read.schema(batch.schema).parquet(saved)
+    if not new.isEmpty():
+        write_partitioned(new, catalog_path, mode="append")
+    fs, done = _hadoop_path(spark, f"{append_log(catalog_path)}/_done-{name}")
+    fs.create(done).close()
     return new
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def replace_catalog(rows: DataFrame, catalog_path: str, rows_per_file: int = MAX_ROWS_PER_FILE) -> str:
     """Rewrites the catalog at ``catalog_path`` with ``rows`` and returns where the old files went.
 
@@ -167,7 +186,8 @@ def replace_catalog(rows: DataFrame, catalog_path: str, rows_per_file: int = MAX
     """
     spark = rows.sparkSession
     staged = materialize(rows)
-    partitions = max(1, math.ceil(staged.count() / rows_per_file))
+    # Ranges are only roughly even; aiming at the limit would leave remainders in files of their own.
+    partitions = max(1, math.ceil(staged.count() / (0.7 * rows_per_file)))
     run = uuid.uuid4().hex
     staging = f"{catalog_path.rstrip('/')}.rewrite-{run}"
     write_partitioned(staged, staging, mode="errorifexists", num_partitions=partitions)

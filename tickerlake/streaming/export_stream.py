@@ -19,7 +19,11 @@ from tickerlake.sinks.export import FOLDER_COLUMN, JSON_WRITE_OPTIONS
 def appended_catalog_rows(
     spark: SparkSession, catalog_path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of the rows appended to the catalog at ``catalog_path``."""
+    """A stream of the rows appended to the catalog at ``catalog_path``.
+
+    Rewriting a catalog gives it new files, which the stream would take for new rows. To follow a
+    catalog that is compacted, pass the folders of its append log, ``append_log(path) + "/*"``.
+    """
     reader = spark.readStream.schema(CATALOG_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -6,7 +6,8 @@ processed like any other. Each micro-batch runs discovery for the hits it holds
 known types only) against the catalog as it stands and appends rows with an unseen identity.
 
 Progress lives in the checkpoint location. ``foreachBatch`` may replay a micro-batch after a
-failure; the identity check of the append makes a replay add nothing, so the catalog ends the
+failure; opening the catalog first finishes an append that broke off, and the identity check makes
+the replay add nothing more, so the catalog ends the
 same as if every batch had run once, and the same as one discovery over all hits.
 """
 
@@ -17,9 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake.operators.search import distinct_symbols
 from tickerlake.plans.enrich import AsOf, enrich
-from tickerlake.schema import ASSET_TYPES, LOOKUP_HITS_SCHEMA
-from tickerlake.sinks.catalog_writer import delta_append
-from tickerlake.sources.catalog import read_catalog
+from tickerlake.schema import LOOKUP_HITS_SCHEMA
+from tickerlake.sinks.catalog_writer import delta_append, open_catalog
 from tickerlake.sources.tables import Sources
 
 
@@ -35,8 +35,8 @@ def ingest_micro_batch(hits: DataFrame, sources: Sources, catalog_path: str, as_
     """Appends the new enriched rows that one batch of hits finds; returns them."""
     spark = hits.sparkSession
     candidates = distinct_symbols(hits)
-    rows = enrich(candidates, sources, read_catalog(spark, catalog_path), as_of)
-    return delta_append(rows, catalog_path, types=ASSET_TYPES)
+    rows = enrich(candidates, sources, open_catalog(spark, catalog_path), as_of)
+    return delta_append(rows, catalog_path)
 
 
 def start_incremental_ingest(
