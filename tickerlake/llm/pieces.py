@@ -140,7 +140,7 @@ class PieceModel:
             unseen[v].update(parts)
         for v, parts in unseen.items():
             known = self.memory.setdefault(v, {})
-            words = list(parts - known.keys())
+            words = [p for p in parts if p not in known]
             known.update(zip(words, self.encode_parts(words, np.full(len(words), v), dropout, seed)))
         return [np.frombuffer(b"".join(map(self.memory[v].__getitem__, parts)), np.int32) for parts, v in zip(split, variants)]
 

@@ -79,8 +79,9 @@ class ToxicityModel:
         words = WORD.findall(text.lower())
         if len(self.memory) > REMEMBERED:
             self.memory.clear()
-        for w in set(words) - self.memory.keys():
-            self.memory[w] = self.gain(w)
+        for w in words:
+            if w not in self.memory:
+                self.memory[w] = self.gain(w)
         saved = np.bincount(np.fromiter(map(self.memory.__getitem__, words), np.int64, len(words)), minlength=GAINS)
         passed = saved[:0:-1].cumsum()[::-1]
         return np.concatenate([np.log1p(passed), [np.log1p(len(words))], 10 * passed / (len(words) + 20)])
