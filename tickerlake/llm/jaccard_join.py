@@ -40,15 +40,24 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
 
 
 def parity(shingles: np.ndarray) -> np.ndarray:
-    """1,024 bits: whether a set has an odd number of shingles in each hash bucket.
+    """Whether a set has an odd number of shingles in each hash bucket, one to two buckets a shingle.
 
     Two sets differ in at least as many shingles as their bits do, which rules out most pairs
-    before their shingles are brought together.
+    before their shingles are brought together. The number of buckets is a power of two, so a set
+    can be compared with one of half as many buckets by folding its halves.
     """
-    odd = np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=1024) & 1
+    buckets = max(64, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _folded(bits: Column, by: Column) -> Column:
+    """Parity bits with their halves combined if the other set has half as many."""
+    half = F.size(by)
+    halves = F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(bits) == 2 * half, halves).otherwise(bits)
+
+
 def shingle_profile(docs: DataFrame) -> DataFrame:
     """Two kinds of rows: (doc_id, set_id, n, parity) for each document, and (token, seen) for
     shingles that several unlike documents near each other hold."""
@@ -126,11 +135,11 @@ def _bit(column: str) -> Column:
 def linked_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are similar: 100 * shared >= 75 * all."""
     a, b = (classes.select(F.col("set_id").alias(c), F.struct("n", "parity").alias(f"of_{c}")) for c in "ab")
-    differ = F.aggregate(
-        F.zip_with("of_a.parity", "of_b.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x
-    )
-    # A similarity of 3/4 means that a seventh of both sizes differs, at most.
-    close = 7 * differ <= F.col("of_a.n") + F.col("of_b.n")
+    x, y = _folded(F.col("of_a.parity"), F.col("of_b.parity")), _folded(F.col("of_b.parity"), F.col("of_a.parity"))
+    differ = F.aggregate(F.zip_with(x, y, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    # A similarity of 3/4 means that a seventh of both sizes differs, at most, and so much for each size.
+    sizes = F.least("of_a.n", "of_b.n") * 4 >= F.greatest("of_a.n", "of_b.n") * 3
+    close = sizes & (7 * differ <= F.col("of_a.n") + F.col("of_b.n"))
     pairs = stage(pairs.join(a, "a").join(b, "b").where(close).select("a", "b"), "close-pairs")
     needed = stage(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes.select("set_id", "first_id"), "set_id"), "needed-sets")
     bits = needed.select(_bit("first_id").alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(
