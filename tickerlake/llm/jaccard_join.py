@@ -5,9 +5,10 @@ two similar sets share a shingle among the first quarter of either, and two shin
 is one longer. Rare shingles are indexed alone, frequent ones only in pairs, so a passage that many
 documents quote brings none of them together unless they consist of such passages.
 
-Sets that share an index key are first compared with one leader each, and what is linked is grouped.
-Only keys that still lie in several groups are then searched for pairs across groups. So a group of
-near copies needs about one comparison a member, and no link between groups is lost.
+Sets that share an index key are first compared with a few leaders each, and what is linked is
+grouped. This is repeated with other leaders while it joins groups. Only keys that still lie in
+several groups are then searched for pairs across groups. So a group of near copies needs a few
+comparisons a member, and no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -28,6 +29,14 @@ from tickerlake.llm.storage import stage, whole_text
 FREQUENT_SHINGLES = 100_000
 FREQUENT_FROM = 16
 FREQUENT_IN_SLICE = 4
+# Leaders that a set is compared with in each turn.
+LEADERS = 4
+# Pairs across groups for each index row that are few enough to be listed without another turn.
+PAIRS_A_ROW = 2
+# Words of 64 parity bits that go with each index row.
+BRIEF = 4
+# Smaller keys of the same set that go with each index row, to list a pair under few of its keys.
+EARLIER = 4
 # Bits of the table that spares hashing texts whose sets no candidate pair needs.
 WANTED_BITS = 24
 
@@ -40,13 +49,13 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
 
 
 def parity(shingles: np.ndarray) -> np.ndarray:
-    """Whether a set has an odd number of shingles in each hash bucket, one to two buckets a shingle.
+    """Whether a set has an odd number of shingles in each hash bucket, at least one bucket a shingle.
 
     Two sets differ in at least as many shingles as their bits do, which rules out most pairs
     before their shingles are brought together. The number of buckets is a power of two, so a set
     can be compared with one of half as many buckets by folding its halves.
     """
-    buckets = max(64, 1 << (len(shingles) - 1).bit_length())
+    buckets = max(64 * BRIEF, 1 << (len(shingles) - 1).bit_length())
     odd = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -58,6 +67,33 @@ def _folded(bits: Column, by: Column) -> Column:
     return F.when(F.size(bits) == 2 * half, halves).otherwise(bits)
 
 
+def _brief(bits: Column) -> Column:
+    """Parity bits of any length folded into ``BRIEF`` words."""
+    return F.transform(F.sequence(F.lit(0), F.lit(BRIEF - 1)), lambda i: F.aggregate(
+        F.filter(bits, lambda _, at: at % BRIEF == i), F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)
+    ))
+
+
+def pairs_across(open_keys: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that share a key but no group and may be similar by their parity.
+
+    Each row knows the next smaller keys of its set. A pair that has one of them in common is listed
+    there; under its smallest common key it always is.
+    """
+    smaller = Window.partitionBy("set_id").orderBy("key").rowsBetween(-EARLIER, -1)
+    words = [f"bits_{i}" for i in range(BRIEF)]
+    brief = classes.select("set_id", _brief(F.col("parity")).alias("brief")).select("set_id", *(F.col("brief")[i].alias(w) for i, w in enumerate(words)))
+    rows = open_keys.withColumn("earlier", F.collect_list("key").over(smaller)).join(brief, "set_id")
+    rows = stage(rows, "rows-across")
+    x, y = rows.alias("x"), rows.alias("y")
+    sizes = F.least("x.n", "y.n") * 4 >= F.greatest("x.n", "y.n") * 3
+    differ = sum((F.bit_count(F.col(f"x.{w}").bitwiseXOR(F.col(f"y.{w}"))) for w in words), F.lit(0))
+    close = sizes & (7 * differ <= F.col("x.n") + F.col("y.n")) & ~F.arrays_overlap("x.earlier", "y.earlier")
+    # Small as they are, the rows make much work: broadcast, they would be compared in a few tasks.
+    found = x.join(y.hint("merge"), (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & close)
+    return found.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+
+
 def shingle_profile(docs: DataFrame) -> DataFrame:
     """Two kinds of rows: (doc_id, set_id, n, parity) for each document, and (token, seen) for
     shingles that several unlike documents near each other hold."""
@@ -101,7 +137,7 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def shared_keys(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(key, set_id, n, leader) of every key that more than one set has; the leader is one of them."""
+    """(key, set_id, n) of every key that more than one set has."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()  # copies within a task need no second entry
@@ -124,8 +160,27 @@ def shared_keys(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
     same = Window.partitionBy("key")
     rows = docs.mapInArrow(keys, "key long, set_id long, n int")
-    ranged = rows.withColumns({"leader": F.min("set_id").over(same), "last": F.max("set_id").over(same)})
-    return ranged.where("last <> leader").drop("last")
+    ranged = rows.withColumns({"low": F.min("set_id").over(same), "high": F.max("set_id").over(same)})
+    return ranged.where("low <> high").drop("low", "high")
+
+
+def led_pairs(placed: DataFrame, turn: int) -> DataFrame:
+    """(a, b) of each set b and the leaders a of other groups that it shares most keys with.
+
+    Each key has one leader, and each turn orders the sets differently to choose it.
+    """
+    order = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("place"), F.col("set_id").alias("a"), F.col("root").alias("of"))
+    leaders = placed.groupBy("key").agg(F.min(order).alias("first")).select("key", "first.a", "first.of")
+    votes = placed.join(leaders, "key").where("root <> of").groupBy(F.col("set_id").alias("b"), "a").agg(F.count(F.lit(1)).alias("keys"))
+    ranked = votes.groupBy("b").agg(F.sort_array(F.collect_list(F.struct("keys", "a")), asc=False).alias("best"))
+    return ranked.select(F.explode(F.slice("best", 1, LEADERS)["a"]).alias("a"), "b")
+
+
+def pairs_apart(placed: DataFrame) -> int:
+    """How many pairs of sets share a key but no group, counted once for each key."""
+    held = placed.groupBy("key", "root").agg(F.count(F.lit(1)).cast("double").alias("sets"))
+    by_key = held.groupBy("key").agg(((F.sum("sets") * F.sum("sets") - F.sum(F.col("sets") * F.col("sets"))) / 2).alias("pairs"))
+    return int(by_key.agg(F.coalesce(F.sum("pairs"), F.lit(0.0))).first()[0])
 
 
 def _bit(column: str) -> Column:
@@ -191,18 +246,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ), "shingle-classes")
     shared = stage(shared_keys(texts, frequent_shingles(profile)), "shared-keys")
 
-    votes = shared.where("set_id <> leader").groupBy("set_id", "leader").agg(F.count(F.lit(1)).alias("keys"))
-    led = votes.groupBy("set_id").agg(F.max_by("leader", F.struct("keys", "leader")).alias("a")).withColumnRenamed("set_id", "b")
-    links = linked_pairs(texts, classes, stage(led, "led-pairs"))
-    roots = stage(connected_components(links), "roots")
-
-    placed = shared.join(roots, shared["set_id"] == roots["node"], "left").select("key", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
-    apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
-    open_keys = stage(placed.join(apart, "key", "left_semi"), "open-keys")
-    x, y = open_keys.alias("x"), open_keys.alias("y")
-    sizes = F.least("x.n", "y.n") * 4 >= F.greatest("x.n", "y.n") * 3
-    across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & sizes)
-    across = stage(across.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(), "pairs-across")
+    enough = PAIRS_A_ROW * shared.count()
+    open_keys = shared.withColumn("root", F.col("set_id"))
+    links, apart, turn = None, float("inf"), 0
+    while True:
+        found = linked_pairs(texts, classes, stage(led_pairs(open_keys, turn), "led-pairs"))
+        links = found if links is None else links.unionByName(found)
+        roots = stage(connected_components(links), "roots")
+        placed = open_keys.drop("root").join(roots, F.col("set_id") == F.col("node"), "left").select("key", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
+        several = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
+        open_keys = stage(placed.join(several, "key", "left_semi"), "open-keys")
+        before, apart, turn = apart, pairs_apart(open_keys), turn + 1
+        # Sets that no leader is similar to would go on without an end; they are compared below.
+        if apart <= enough or apart > 0.75 * before:
+            break
+
+    across = stage(pairs_across(open_keys, classes), "pairs-across")
     links = links.unionByName(linked_pairs(texts, classes, across))
     roots = stage(connected_components(links), "roots")
 
