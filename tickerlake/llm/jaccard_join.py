@@ -35,8 +35,6 @@ LEADERS = 4
 PAIRS_A_ROW = 2
 # Words of 64 parity bits that go with each index row.
 BRIEF = 4
-# Smaller keys of the same set that go with each index row, to list a pair under few of its keys.
-EARLIER = 4
 # Bits of the table that spares hashing texts whose sets no candidate pair needs.
 WANTED_BITS = 24
 
@@ -75,20 +73,15 @@ def _brief(bits: Column) -> Column:
 
 
 def pairs_across(open_keys: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that share a key but no group and may be similar by their parity.
-
-    Each row knows the next smaller keys of its set. A pair that has one of them in common is listed
-    there; under its smallest common key it always is.
-    """
-    smaller = Window.partitionBy("set_id").orderBy("key").rowsBetween(-EARLIER, -1)
+    """The pairs (a, b) of sets that share a key but no group and may be similar by their parity."""
     words = [f"bits_{i}" for i in range(BRIEF)]
     brief = classes.select("set_id", _brief(F.col("parity")).alias("brief")).select("set_id", *(F.col("brief")[i].alias(w) for i, w in enumerate(words)))
-    rows = open_keys.withColumn("earlier", F.collect_list("key").over(smaller)).join(brief, "set_id")
+    rows = open_keys.join(brief, "set_id")
     rows = stage(rows, "rows-across")
     x, y = rows.alias("x"), rows.alias("y")
     sizes = F.least("x.n", "y.n") * 4 >= F.greatest("x.n", "y.n") * 3
     differ = sum((F.bit_count(F.col(f"x.{w}").bitwiseXOR(F.col(f"y.{w}"))) for w in words), F.lit(0))
-    close = sizes & (7 * differ <= F.col("x.n") + F.col("y.n")) & ~F.arrays_overlap("x.earlier", "y.earlier")
+    close = sizes & (7 * differ <= F.col("x.n") + F.col("y.n"))
     # Small as they are, the rows make much work: broadcast, they would be compared in a few tasks.
     found = x.join(y.hint("merge"), (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & close)
     return found.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
