@@ -1,7 +1,8 @@
 """Prepares a training corpus: filters, deduplicates, mixes and tokenises ``documents``.
 
 Each stage takes what the one before kept. Its result is written as Parquet and read back, so that
-a failure costs one stage. All stages but the last return the columns of ``documents``.
+a failure costs one stage. All stages but the last return the columns of ``documents``; the mix adds
+the number of each copy, so that repeated documents are tokenised in different ways.
 """
 
 from __future__ import annotations
@@ -37,12 +38,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of its source takes it, up to three times."""
     copies = mixing.mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").alias("copies"))
     repeated = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("of"))).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(docs.columns)
+    return repeated.select(*docs.columns, "copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of each document."""
-    return pieces.encode_documents(docs, queries.default_piece_model())
+    return pieces.encode_documents(docs, queries.default_piece_model(), copy="copy")
 
 
 STAGES = [

@@ -128,6 +128,34 @@ def test_pieces_equal_the_library_and_decode():
     assert [model.decode(x) for x in varied[2]] == texts
 
 
+def test_each_occurrence_of_a_word_draws_its_own_skips(spark):
+    sentencepiece = pytest.importorskip("sentencepiece")
+    model = queries.default_piece_model()
+    word, count = " understanding", 3000
+    one, = model.encode([word[1:] + word * (count - 1)], [1], 0.1, 0)
+    assert model.decode(one) == word[1:] + word * (count - 1)
+    starts = np.flatnonzero([model.tables[5][0][model.tables[5][1][p]] == 32 for p in one.tolist()])
+    ways = Counter(tuple(x.tolist()) for x in np.split(one, starts[1:]))
+    library = sentencepiece.SentencePieceProcessor(model_proto=model.proto)
+    sampled = Counter(tuple(library.encode(word[1:], enable_sampling=True, alpha=0.1, nbest_size=-1)) for _ in range(count))
+    assert len(ways) > 10
+    assert all(ways[w] / count == pytest.approx(n / count, abs=0.05) for w, n in sampled.items())
+    rows = spark.createDataFrame([(1, (word * 50), n) for n in (1, 1, 2)], "doc_id int, text string, copy int")
+    found = lambda **by: len({tuple(r.pieces) for r in pieces.encode_documents(rows, model, **by).collect()})
+    assert found() == 1 and found(copy="copy") == 2
+
+
+def test_long_parts_are_skipped_and_decoded():
+    pytest.importorskip("sentencepiece")
+    model = queries.default_piece_model()
+    text = "understanding" * 20
+    varied = model.encode([text] * 3, [1, 1, 2], 0.2, 0)
+    assert varied[0].tolist() == varied[1].tolist() != varied[2].tolist()
+    assert {model.decode(x) for x in varied} == {text}
+    letters, = model.encode(["understanding"], [1], 1.0, 0)
+    assert len(letters) == len(" understanding")
+
+
 def test_secrets(spark):
     key, hexes = "AKIA" + "Q7" * 8, "0a" * 20
     texts = ["é api_key = 'abcd1234efgh'", f"{key} and {hexes}", "secret = token: abcdefghij", "user=short https://example.org/x", f"user_name: bob https://db.example.org/ {hexes}", None]
