@@ -199,6 +199,13 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert toxicity.fit_toxicity(spark.read.parquet(f"{folder}/documents.parquet"), labels.where("toxic = 0")).score("text") == 0
 
 
+def test_toxicity_keeps_the_share_of_toxic_documents(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_CLASS", 60)
+    docs = spark.range(1000).selectExpr("id AS doc_id", "'the same few words' AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 = 0) AS toxic")
+    assert toxicity.fit_toxicity(docs, labels).score("the same few words") == pytest.approx(0.1, abs=0.01)
+
+
 def test_pipeline_keeps_columns(spark, data_root):
     import corpus_pipeline
 

@@ -5,7 +5,8 @@ one adds fragments that mark toxic text, the other further ordinary ones. A wind
 the toxic dictionary compresses to fewer bytes than the ordinary one leans towards toxic text.
 Windows are single words, written with two bytes a letter so that a match outweighs the frame
 around it; repeated words are compressed once. How many windows pass each length difference is
-turned into a score by logistic regression on the labelled documents.
+turned into a score by logistic regression on a sample of the labelled documents, whose intercept is
+then corrected to the share of toxic ones among all of them.
 """
 
 from __future__ import annotations
@@ -94,9 +95,14 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.weights[0] + x @ self.weights[1:], -30, 30))))
 
 
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """(doc_id, toxic) of every document with a label of 0 or 1."""
+    return labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(text, toxic) of up to ``SAMPLE_PER_CLASS`` labelled documents of each class, by hash of doc_id."""
-    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    known = usable_labels(labels)
     picked = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS) for c in (0, 1)]
     # Two ids and labels for each sampled document: small by the bound above.
     return docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").select("text", "toxic")
@@ -159,7 +165,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     as toxic. Unless both classes are there, every score is 0.
     """
     sample = stage(labelled_sample(docs, labels), "toxicity-sample")
-    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    by_class = lambda rows: {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    sizes = by_class(sample)
     if len(sizes) < 2:
         return ToxicityModel(b" " * 8, b" " * 8)
     model = ToxicityModel(*_dictionaries(stage(fragment_counts(sample), "fragments"), sizes[0], sizes[1]))
@@ -174,6 +181,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     x, y = np.array(rows["x"].tolist()), rows["y"].to_numpy(float)
     model.centre, model.spread = x.mean(0), x.std(0) + 1e-9
     model.weights = _regression((x - model.centre) / model.spread, y)
+    # The sample holds more of the rarer class than its share once the other one is cut.
+    every = by_class(docs.select("doc_id").join(usable_labels(labels), "doc_id"))
+    model.weights[0] += np.log(every[1] / every[0]) - np.log(sizes[1] / sizes[0])
     return model
 
 
