@@ -176,6 +176,14 @@ def test_urls(spark):
     assert {r.verdict for r in rows} <= {"allow", "block"}
 
 
+def test_urls_are_scored_as_a_whole(spark):
+    ruled = [f"http://{host}/{i}?{query}" for i in range(30) for host, query in (("a.net/x", "q=ключ_1"), ("b.org/fr", "q=слово%1"))]
+    others = [f"http://c.com/1{end}" for end in ("?q=ключ_1", "?q=слово%1", "#ключ", "#слово")]
+    rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(ruled + others)), "page_id int, url string"), queries.URL_RULES).collect()
+    score = {r.page_id - len(ruled): r.score for r in rows}
+    assert score[0] < score[1] and score[2] < score[3]
+
+
 def test_top_inner_products(spark):
     rng = np.random.default_rng(5)
     vectors = [[float(x) for x in rng.normal(size=6)] for _ in range(90)] + [[1.0] * 6] * 30

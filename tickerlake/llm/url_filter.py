@@ -1,10 +1,10 @@
 """URL filter: host and path rules, and a character language-model ratio for all other URLs.
 
-URLs that a rule accepts or rejects train two Markov models over characters. A character is
-predicted from the two before it, mixed with shorter contexts where that context was rarely seen.
-The difference of both log-likelihoods for each character, against a threshold calibrated on the
-ruled URLs, decides about the rest. Characters are read as 40 classes, so a model has 64,000 cells
-however large the table is.
+URLs that a rule accepts or rejects train two language models over the characters of whole URLs. A
+character is predicted from the five before it, mixed with shorter contexts where that context was
+rarely seen. The difference of both log-likelihoods for each character, against a threshold
+calibrated on the ruled URLs, decides about the rest. The models are a table of character runs with
+their counts, which grows with the URLs and is joined to them.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.storage import stage
 
-LETTERS = "abcdefghijklmnopqrstuvwxyz0123456789./-"
-CLASSES = len(LETTERS) + 1
-CELLS = CLASSES**3
+# Lengths of the character runs that are counted: the last character and its context.
+RUNS = (1, 3, 6)
+# The chance of a character that was never seen.
+UNSEEN = 1 / 256
 # How many sightings of a context weigh as much as the next shorter context.
 PRIOR = 5.0
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -39,35 +40,32 @@ def longest_rule(rules: dict[str, str]) -> Column:
     return found
 
 
-def character_cells(url: Column) -> Column:
-    """The model cell of each character: its class and those of the two characters before it."""
-    codes = F.transform(F.split(F.concat(F.lit("//"), url), ""), lambda c: F.instr(F.lit(LETTERS), c))
-    three = F.transform(
-        F.sequence(F.lit(2), F.size(codes) - 1),
-        lambda i: F.get(codes, i - 2) * CLASSES**2 + F.get(codes, i - 1) * CLASSES + F.get(codes, i),
-    )
-    return F.when(F.length(url) > 0, three).otherwise(F.array().cast("array<int>"))
+def character_runs(url: Column) -> Column:
+    """Each character of a URL with the five before it; line feeds stand before the first one."""
+    most = max(RUNS)
+    padded = F.concat(F.lit("\n" * (most - 1)), F.translate(url, UPPER, LOWER))
+    runs = F.transform(F.sequence(F.lit(1), F.length(url)), lambda i: F.substring(padded, i, F.lit(most)))
+    return F.when(F.length(url) > 0, runs).otherwise(F.array().cast("array<string>"))
 
 
-def model_weights(ruled: DataFrame) -> Column:
-    """An array constant: for every cell, log P(character | allowed) - log P(character | blocked)."""
-    seen = ruled.select("ruled", F.explode("cells").alias("cell")).groupBy("cell").agg(
-        *(F.sum(F.when(F.col("ruled") == v, 1).otherwise(0)).alias(v) for v in ("allow", "block"))
-    )
-    cells = ruled.sparkSession.range(CELLS).select(F.col("id").cast("int").alias("cell")).join(seen, "cell", "left").fillna(0)
-    last, two, before = F.col("cell") % CLASSES, F.col("cell") % CLASSES**2, F.floor(F.col("cell") / CLASSES)
-    cells = cells.select("*", last.alias("c"), two.alias("bc"), (before % CLASSES).alias("b"), before.alias("ab"))
+def run_weights(runs: DataFrame) -> DataFrame:
+    """(run, weight): log P(last character | allowed) - log P(last character | blocked), in millionths.
 
-    def log_chance(seen: str) -> Column:
-        n = lambda *by: F.sum(seen).over(Window.partitionBy(*by))
-        one = (n("c") + 1) / (n() + CLASSES)
-        pair = (n("bc") + PRIOR * one) / (n("b") + PRIOR)
-        return F.log((F.col(seen) + PRIOR * pair) / (n("ab") + PRIOR))
-
-    ratio = cells.select("cell", (log_chance("allow") - log_chance("block")).cast("float").alias("w"))
-    listed = ratio.agg(F.sort_array(F.collect_list(F.struct("cell", "w"))).alias("w"))
-    # CELLS numbers whatever the table's size; the optimiser folds the text into one array.
-    return F.split(F.lit(listed.select(F.array_join(F.col("w.w").cast("array<string>"), ",")).first()[0]), ",").cast("array<float>")
+    ``runs`` has a row for each character of all URLs; those without a rule are not counted, but
+    their runs get a weight too. Whole numbers have the same sum in any order.
+    """
+    count = lambda v: F.sum(F.when(F.col("ruled") == v, 1).otherwise(0)).alias(v)
+    counted = stage(runs.groupBy("run").agg(count("allow"), count("block")), "url-runs")
+    rated, chance = counted.select("run"), {"allow": F.lit(UNSEEN), "block": F.lit(UNSEEN)}
+    for n in RUNS:
+        end = F.substring("run", max(RUNS) - n + 1, n)
+        seen = counted.groupBy(end.alias(f"end{n}")).agg(*(F.sum(v).alias(f"{v}{n}") for v in chance))
+        before = F.substring(f"end{n}", 1, n - 1).alias("before")
+        contexts = seen.groupBy(before).agg(*(F.sum(f"{v}{n}").alias(f"{v}_before{n}") for v in chance))
+        seen = seen.withColumn("before", before).join(contexts, "before").drop("before")
+        rated = rated.withColumn(f"end{n}", end).join(seen, f"end{n}")
+        chance = {v: (F.col(f"{v}{n}") + PRIOR * p) / (F.col(f"{v}_before{n}") + PRIOR) for v, p in chance.items()}
+    return rated.select("run", F.round((F.log(chance["allow"]) - F.log(chance["block"])) * 1e6).cast("long").alias("weight"))
 
 
 def _threshold(ruled: DataFrame) -> DataFrame:
@@ -88,15 +86,16 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
 
     ``rules`` maps rules to ``allow`` or ``block``; the longest that fits decides. Other URLs are
     allowed if their score lies above the calibrated threshold. URLs that are null or have no
-    ``://`` have an empty host and path and a score of 0. Repeated rows are judged alike.
+    ``://`` have an empty host and path; null and empty ones score 0. Repeated rows are judged alike.
     """
-    parts = pages.select("page_id", url_part(F.col("url"), 1).alias("host"), url_part(F.col("url"), 2).alias("path"))
+    parts = pages.select("page_id", "url", url_part(F.col("url"), 1).alias("host"), url_part(F.col("url"), 2).alias("path"))
     verdicts = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))
     split = parts.withColumn("rule", longest_rule(rules)).withColumn("ruled", verdicts[F.col("rule")])
-    split = stage(split.withColumn("cells", character_cells(F.concat("host", F.translate("path", UPPER, LOWER)))), "url-cells")
-    weights = model_weights(split.where("ruled IS NOT NULL"))
-    total = F.aggregate("cells", F.lit(0.0), lambda s, i: s + F.get(weights, i))
-    scored = stage(split.withColumn("score", total / F.greatest(F.size("cells"), F.lit(1))).drop("cells"), "url-scores")
+    split = stage(split.withColumn("row", F.monotonically_increasing_id()), "urls")
+    runs = split.select("row", "ruled", F.explode(character_runs(F.col("url"))).alias("run"))
+    totals = runs.join(run_weights(runs), "run").groupBy("row").agg((F.sum("weight") / F.count("weight") / 1e6).alias("mean"))
+    scored = split.join(totals, "row", "left").withColumn("score", F.coalesce("mean", F.lit(0.0)))
+    scored = stage(scored.drop("row", "url", "mean"), "url-scores")
     cut = _threshold(scored.where("ruled IS NOT NULL")).scalar()
     judged = F.when(F.col("score") > cut, F.lit("allow")).otherwise(F.lit("block"))
     return scored.select("page_id", "host", "path", "rule", F.coalesce("ruled", judged).alias("verdict"), "score")
