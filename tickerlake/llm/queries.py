@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm import (
     exact_dedup,
+    fill_middle,
     jaccard_join,
     line_dedup,
     mixing,
     passage_dedup,
+    phrase_dedup,
     pieces,
     secret_scan,
+    token_alignment,
     toxicity,
     url_filter,
     vector_search,
@@ -42,7 +45,11 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of credentials in every document, with counts and digests to compare scans by."""
     found = secret_scan.scan_secrets(_table(spark, folder, "documents"))
     number = {k[0]: i for i, k in enumerate(secret_scan.KINDS)}
-    counts = [F.size(F.filter("strong", lambda s, n=number[k]: s["kind"] == n)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("strong", lambda span: span["kind"] == number[kind])).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in ("assign", "access", "hex")]
     return found.select(
         "doc_id", *counts, F.sha2(secret_scan.spans_text(F.col("strong")), 256).alias("base_sha256"),
         secret_scan.spans_text(F.col("spans")).alias("spans"),
@@ -93,3 +100,29 @@ def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur elsewhere."""
     found = passage_dedup.drop_repeated_passages(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def drop_earlier_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 13-word phrases of earlier documents."""
+    found = phrase_dedup.drop_earlier_phrases(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and rebuilt from that."""
+    filled = fill_middle.restore_texts(fill_middle.fill_in_middle(_table(spark, folder, "documents")))
+    digests = (F.sha2(F.col(c), 256).alias(f"{n}_sha256") for c, n in (("output", "output"), ("text", "restored")))
+    return filled.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def default_tokenizers() -> token_alignment.Tokenizers:
+    """The byte-level and the SentencePiece vocabulary in the folder that TOKENIZER_DIR names."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.load_tokenizers(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens match in every document, scored by how many documents link them."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    found = token_alignment.align_tokens(_table(spark, folder, "documents"), default_tokenizers(), keep=digest)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

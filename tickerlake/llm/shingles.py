@@ -33,28 +33,39 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.multiply.accumulate(steps, axis=1))
 
 
-def shingle_sets(texts: list[str]) -> list[np.ndarray]:
-    """The distinct shingles of each text, as sorted hashes.
+def word_hashes(texts: list[bytes], values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, text after text, and where each text's words begin and end.
 
-    A text of one to four words has one shingle, all its words; a text without words has none.
-    Word hashes are taken from running sums over all bytes, so no word is handled on its own.
+    ``values`` has a number for each byte, 0 for white space. Word hashes are taken from running
+    sums over all bytes, so no word is handled on its own.
     """
-    parts = [t.encode() for t in texts]
-    data = np.frombuffer(b" " + b" ".join(parts) + b" ", np.uint8)
+    data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
     room = 1 << (len(data) - 1).bit_length()
     power, inverse = powers(room)
-    value = VALUES[data]
+    value = values[data]
     inside = value != 0
     edge = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edge[::2], edge[1::2]
     sums = np.cumsum(value * power[: len(data)])
     words = mix((sums[ends - 1] - sums[starts - 1]) * inverse[starts])
-    borders = np.searchsorted(starts, np.cumsum([1] + [len(p) + 1 for p in parts]))
+    return words, np.searchsorted(starts, np.cumsum([1] + [len(t) + 1 for t in texts]))
+
+
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the run of ``length`` words that starts at each word; the last ones are of no use."""
     runs = words.copy()
-    for i in range(1, SHINGLE):
+    for i in range(1, length):
         runs[:-i] = runs[:-i] * ODD + words[i:]
-    # Above, shorter runs at the end of the data are of no use; whole short texts are hashed here.
-    runs = mix(runs)
+    return mix(runs)
+
+
+def shingle_sets(texts: list[str]) -> list[np.ndarray]:
+    """The distinct shingles of each text, as sorted hashes.
+
+    A text of one to four words has one shingle, all its words; a text without words has none.
+    """
+    words, borders = word_hashes([t.encode() for t in texts], VALUES)
+    runs = run_hashes(words, SHINGLE)  # shorter texts are hashed as a whole below
     sets = []
     for a, b in zip(borders[:-1].tolist(), borders[1:].tolist()):
         if b - a >= SHINGLE:
