@@ -33,6 +33,8 @@ UNITS_A_SHARD = 2000
 # Number of each byte in word hashes; 0 for white space.
 EXACT = mix(np.arange(1, 257, dtype=np.uint64) * ODD)
 EXACT[[32, 9, 10, 11, 12, 13]] = 0
+# The bit of each phrase start in a unit.
+BITS = np.uint64(1) << np.arange(UNIT, dtype=np.uint64)
 
 
 def phrase_starts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -73,12 +75,21 @@ def unit_names(documents: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return mix(documents.astype(np.int64).view(np.uint64) + numbers.astype(np.uint64) * ODD).view(np.int64)
 
 
+def _merged(names: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows with the distinct names, in order, and where each name's rows lie; the bits of its rows as one."""
+    by = np.argsort(names, kind="stable")
+    first = np.flatnonzero(np.r_[True, names[by][1:] != names[by][:-1]][: len(by)])
+    return by, first, np.bitwise_or.reduceat(starts[by], first) if len(first) else starts
+
+
 def recurring_units(docs: DataFrame) -> DataFrame:
-    """The names of units with an anchor that several documents have.
+    """unit, starts and least: the phrases of each unit whose anchor several documents have.
 
-    An anchor that recurs within a task's slice settles its units there, and only one row of it is
-    left to compare with other slices. So a frequent anchor has a few rows, not one a document.
+    ``starts`` has a bit for each such phrase, ``least`` is the least anchor among them. An anchor that
+    recurs within a task's slice settles its phrases there, and only one row of it is left to compare
+    with other slices. So a frequent anchor has a few rows, not one a document.
     """
+    names = ["anchor", "place", "unit", "starts", "least", "settled"]
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in _slices(batches):
@@ -86,22 +97,25 @@ def recurring_units(docs: DataFrame) -> DataFrame:
             least = run_hashes(words, ANCHOR)
             for step in (1, 2, 4):  # then it covers the eight runs of a phrase
                 least[:-step] = np.minimum(least[:-step], least[step:])
-            anchor, order = least[at], _numbers(part, "place")[text]
+            anchor, order = least[at].view(np.int64), _numbers(part, "place")[text]
             unit = unit_names(_numbers(part, "document")[text], place // UNIT)
-            new = np.ones(len(at), bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (unit[1:] != unit[:-1])
+            new = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (unit[1:] != unit[:-1])][: len(at)])
+            starts = np.bitwise_or.reduceat(BITS[place % UNIT], new) if len(new) else BITS[:0]
             anchor, order, unit = anchor[new], order[new], unit[new]
             low, high = extremes(order, anchor)
-            several = order[low] < order[high]
-            settled = np.isin(anchor, anchor[low[several]])
-            left = np.r_[np.flatnonzero(~settled), low[several]]
-            yield _rows(["anchor", "place", "unit", "settled"], anchor[left], order[left], unit[left], np.zeros(len(left), bool))
-            known = np.unique(unit[settled])
-            yield _rows(["anchor", "place", "unit", "settled"], known, known, known, np.ones(len(known), bool))
-
-    found = docs.mapInArrow(anchors, "anchor long, place long, unit long, settled boolean").repartition("anchor")
+            several = low[order[low] < order[high]]
+            settled = np.isin(anchor, anchor[several])
+            left = np.r_[np.flatnonzero(~settled), several]
+            yield _rows(names, anchor[left], order[left], unit[left], starts[left], anchor[left], np.zeros(len(left), bool))
+            by, first, starts = _merged(unit[settled], starts[settled])
+            known = unit[settled][by][first]
+            least = np.minimum.reduceat(anchor[settled][by], first) if len(first) else known
+            yield _rows(names, known, known, known, starts, least, np.ones(len(known), bool))
+
+    found = docs.mapInArrow(anchors, "anchor long, place long, unit long, starts long, least long, settled boolean").repartition("anchor")
     several = found.groupBy("anchor").agg(F.min("place").alias("low"), F.max("place").alias("high"), F.max("settled").alias("settled"))
-    return found.join(several.where("low < high OR settled").select("anchor"), "anchor", "left_semi").select("unit").distinct()
+    recurring = found.join(several.where("low < high OR settled").select("anchor"), "anchor", "left_semi")
+    return recurring.groupBy("unit").agg(F.bit_or("starts").alias("starts"), F.min("least").alias("least"))
 
 
 def unit_texts(docs: DataFrame) -> DataFrame:
@@ -125,25 +139,34 @@ def unit_texts(docs: DataFrame) -> DataFrame:
 def confirmed_phrases(units: DataFrame) -> DataFrame:
     """shard, unit, first and starts: the phrases that a shard may hold, by the unit to read them from.
 
-    ``first`` is the place of the first document that has them, ``starts`` has a bit for each one.
+    ``first`` is the place of an earlier document that has them, ``starts`` has a bit for each one. What
+    recurs within a shard is confirmed there; each phrase has one row a shard to compare with others.
     """
+    names = ["phrase", "place", "unit", "starts", "shard", "settled"]
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in _slices(batches):
             words, at, text, start = phrase_starts(texts)
+            wanted = _numbers(part, "starts")[text].view(np.uint64) & BITS[start] != 0
+            at, text, start = at[wanted], text[wanted], start[wanted]
             phrase, order, shard = run_hashes(words, PHRASE)[at], _numbers(part, "place")[text], _numbers(part, "shard")[text]
+            unit = _numbers(part, "unit")[text]
             low, high = extremes(order, phrase, shard)
-            keep = np.r_[low, high[order[low] < order[high]]]
-            yield _rows(["phrase", "place", "unit", "start", "shard"], phrase[keep], order[keep], _numbers(part, "unit")[text][keep], start[keep].astype(np.int32), shard[keep])
-
-    found = units.mapInArrow(phrases, "phrase long, place long, unit long, start int, shard int").repartition("phrase")
+            yield _rows(names, phrase[low], order[low], unit[low], BITS[start[low]], shard[low], np.zeros(len(low), bool))
+            several = low[order[low] < order[high]]
+            name = unit_names(unit[several], shard[several])
+            by, first, starts = _merged(name, BITS[start[several]])
+            row = several[by][first]
+            yield _rows(names, name[by][first], order[row], unit[row], starts, shard[row], np.ones(len(row), bool))
+
+    found = units.mapInArrow(phrases, "phrase long, place long, unit long, starts long, shard int, settled boolean").repartition("phrase")
     # Both values by the least place are of one row, as the two see the rows in the same order.
     first = found.groupBy("phrase").agg(
-        F.min("place").alias("first"), F.max("place").alias("last"),
-        F.min_by("unit", "place").alias("of"), F.min_by("start", "place").alias("at"),
-    ).where("first < last")
-    later = found.select("phrase", "place", "shard").join(first, "phrase").where("place > first")
-    return later.groupBy("shard", F.col("of").alias("unit"), "first").agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("starts"))
+        F.min("place").alias("first"), F.max("place").alias("last"), F.max("settled").alias("known"),
+        F.min_by("unit", "place").alias("of"), F.min_by("starts", "place").alias("at"),
+    ).where("first < last OR known")
+    later = found.select("phrase", "place", "shard", "settled").join(first, "phrase").where("place > first OR settled")
+    return later.groupBy("shard", F.col("of").alias("unit"), "first").agg(F.bit_or("at").alias("starts"))
 
 
 def _letters(words: list[bytes], known: dict[bytes, str], learn: bool) -> str:
@@ -195,10 +218,11 @@ def drop_earlier_phrases(docs: DataFrame) -> DataFrame:
         F.xxhash64("doc_id", "text").alias("document"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("place"),
     )
     wanted = stage(recurring_units(texts), "recurring-units")
+    # Units with the same least anchor are mostly alike. Ranges bring them together, yet split large groups.
     shards = max(1, -(-wanted.count() // UNITS_A_SHARD))
-    shard = F.pmod(F.xxhash64("unit"), F.lit(shards)).cast("int")
-    open_units = unit_texts(texts).join(wanted, "unit", "left_semi").withColumn("shard", shard)
-    units = stage(open_units.repartition("shard"), "units")
+    ranged = wanted.repartitionByRange(shards, "least", "unit").select("unit", "starts", F.spark_partition_id().alias("shard"))
+    open_units = unit_texts(texts).join(stage(ranged, "unit-shards"), "unit")
+    units = stage(open_units.repartition("shard").sortWithinPartitions("shard"), "units")
     phrases = stage(confirmed_phrases(units), "phrases")
     sources = phrases.join(units.select("unit", "text"), "unit")
     none = F.lit(None).cast("long")
