@@ -33,7 +33,9 @@ from tickerlake.llm.storage import stage, whole_text
 # How a byte-level BPE model splits text before it merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DIGITS = 6
-BLOCK_SLICES = 4
+# A block of documents is encoded in slices, so that arrays over all their tokens stay small.
+SLICE_BYTES = 1_000_000
+BLOCK_SLICES = 6
 
 
 def byte_letters() -> dict[str, int]:
@@ -187,7 +189,7 @@ def postings(pair: np.ndarray, text: np.ndarray, links: np.ndarray) -> pa.Record
     pair, text, links = pair[by], text[by], links[by]
     first = np.flatnonzero(np.r_[True, (pair[1:] != pair[:-1]) | (text[1:] != text[:-1])][: len(pair)])
     pair, text = pair[first], text[first]
-    links = np.add.reduceat(links, first) - 1 if len(first) else links
+    links = np.add.reduceat(links, first, dtype=np.int64) - 1 if len(first) else links
     bit = np.uint64(1) << (text % 64).astype(np.uint64)
     word = np.flatnonzero(np.r_[True, (pair[1:] != pair[:-1]) | (text[1:] // 64 != text[:-1] // 64)][: len(pair)])
     merged = (lambda bits: np.bitwise_or.reduceat(bits, word)) if len(word) else (lambda bits: bits)
@@ -250,17 +252,18 @@ def align_tokens(docs: DataFrame, tokenizers: Tokenizers, keep: Callable[[Column
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = itertools.count(TaskContext.get().partitionId() << 32)
         decimals = _decimals(1 + max(len(s.sizes) for s in tokenizers.loaded[1::2]))
-        slices = (batch.slice(a, b - a) for batch in batches for a, b in text_slices(batch.column("text")))
+        slices = (batch.slice(a, b - a) for batch in batches for a, b in text_slices(batch.column("text"), SLICE_BYTES))
         while held := list(itertools.islice(slices, BLOCK_SLICES)):
             block, number, found = next(blocks), 0, []
             for part in held:
                 n = len(part)
                 got = align(*tokenizers.encode(part.column("text").to_pylist()), tokenizers, decimals)
-                found.append((got.pair, got.text + number, got.links))
+                found.append((got.pair, (got.text + number).astype(np.int32), got.links))
                 columns = [part.column("doc_id"), pa.array(np.arange(number, number + n)), *(pa.array(c) for c in got.counts.T), pa.array(got.groups, pa.string())]
                 yield _padded(block, dict(zip(DOCUMENT, columns)))
                 number += n
             rows = postings(*(np.concatenate(x) for x in zip(*found)))
+            del found
             for at in range(0, len(rows), 100_000):
                 part = rows.slice(at, 100_000)
                 yield _padded(block, dict(zip(part.schema.names, part.columns)))
