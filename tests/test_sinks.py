@@ -136,7 +136,7 @@ def test_delta_append_is_idempotent_with_null_identities(spark, data_root, scrat
     rows = read_source(spark, str(data_root / "odd"), "catalog_rows")
     catalog = str(scratch / "cat")
     first = catalog_writer.delta_append(rows, catalog)
-    assert first.count() == rows.distinct().count() - 0 or first.count() > 0
+    assert first.count() == catalog_writer.storage_rows(rows).distinct().count()
     assert catalog_writer.delta_append(rows, catalog).count() == 0
     assert read_catalog(spark, catalog).count() == first.count()
 

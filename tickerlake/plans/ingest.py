@@ -128,26 +128,35 @@ def ingest(
     seed: int = 0,
     as_of: AsOf = None,
     metrics_path: str | None = None,
+    keep_log: bool = False,
 ) -> IngestResult:
     """Discovers, enriches and appends unseen rows to the partitioned catalog.
 
     Safe to rerun after a failure: rows already stored are skipped by identity, so nothing is
-    stored twice. Metrics count the rows found before the write; when ``metrics_path`` is given
-    they are appended there as a table, one ``run_id`` per run. The hits are read once: one
-    aggregate gives both the candidates and each one's batch credit.
+    stored twice, and the rerun returns and counts the rows of the append that broke off. When
+    ``metrics_path`` is given, the metrics are appended there as a table, one ``run_id`` per run,
+    before the append counts as reported. The hits are read once: one aggregate gives both the
+    candidates and each one's batch credit.
     """
     spark = sources.hits.sparkSession
     catalog = open_catalog(spark, catalog_path)
     credit = materialize(credited_symbols(sources.hits, query_length, types, batch_size, seed))
     found = enrich(credit.select("type", "symbol"), sources, catalog, as_of)
-    appended = delta_append(found, catalog_path)
-    metrics = materialize(metrics_from_credit(appended, credit, query_length, types, batch_size))
-    if metrics_path:
-        run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-        metrics.withColumn("run_id", F.lit(run)).write.mode("append").partitionBy("run_id").parquet(
-            metrics_path
-        )
-    return IngestResult(appended, metrics)
+    metrics = []
+
+    def report(appended: DataFrame) -> None:
+        metrics.append(materialize(metrics_from_credit(appended, credit, query_length, types, batch_size)))
+        if metrics_path:
+            store_metrics(metrics[0], metrics_path)
+
+    appended = delta_append(found, catalog_path, report=report, keep_log=keep_log)
+    return IngestResult(appended, metrics[0])
+
+
+def store_metrics(metrics: DataFrame, metrics_path: str) -> None:
+    """Appends the metrics of one run, under a ``run_id`` that tells when it ended."""
+    run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    metrics.withColumn("run_id", F.lit(run)).write.mode("append").partitionBy("run_id").parquet(metrics_path)
 
 
 def batch_metrics_job(

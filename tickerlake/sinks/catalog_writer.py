@@ -14,8 +14,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +30,11 @@ from tickerlake.schema import (
     PARTITION_COLUMNS,
 )
 from tickerlake.session import materialize
+from tickerlake.sinks.writers import hadoop_path, sole_writer
 from tickerlake.sources.catalog import read_catalog
 
+# The folder name that stands for a null partition value and is read back as null.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 PARQUET_OPTIONS = {
     "compression": "zstd",
     "maxRecordsPerFile": str(MAX_ROWS_PER_FILE),
@@ -52,35 +54,26 @@ def clustered(
     partition_columns: Sequence[str] = PARTITION_COLUMNS,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Rows range-partitioned and sorted by the partition columns, then symbol."""
-    order = [F.col(c).asc_nulls_first() for c in (*partition_columns, "symbol")]
+    """Rows range-partitioned and sorted by the partition columns, then symbol.
+
+    The writer sorts rows again, by the partition columns alone, unless it can tell that they are
+    sorted; such a sort loses the order of symbols when it spills. It can tell only if no partition
+    column is nullable or constant. So nulls get the name that their folder has anyway, and the
+    partition's number, which no plan can fold, hides constants.
+    """
+    unfolded = {
+        c: F.when(F.spark_partition_id() >= 0, F.coalesce(F.col(c), F.lit(NULL_FOLDER))).otherwise(NULL_FOLDER)
+        for c in partition_columns
+    }
+    named = rows.withColumns(unfolded)
+    order = [F.col(c).asc() for c in (*partition_columns, "symbol")]
     if num_partitions:
-        spread = rows.repartitionByRange(num_partitions, *order)
+        spread = named.repartitionByRange(num_partitions, *order)
     else:
-        spread = rows.repartitionByRange(*order)
+        spread = named.repartitionByRange(*order)
     return spread.sortWithinPartitions(*order)
 
 
-@contextmanager
-def sort_preserving_writes(spark: SparkSession) -> Iterator[None]:
-    """Keeps the writer from re-sorting rows when a partition column is a constant.
-
-    Spark's planned write adds its own sort on the partition columns; when one of them is a
-    literal that sort replaces the one above and files come out unsorted by symbol. The rows
-    are already clustered, so the planned sort is switched off for the write only.
-    """
-    key = "spark.sql.optimizer.plannedWrite.enabled"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-
-
 def write_partitioned(
     rows: DataFrame,
     path: str,
@@ -90,14 +83,7 @@ def write_partitioned(
 ) -> None:
     """Writes catalog rows as sized, sorted, zstd Parquet partitioned by type, market, exchange."""
     out = clustered(storage_rows(rows), partition_columns, num_partitions)
-    with sort_preserving_writes(rows.sparkSession):
-        out.write.mode(mode).partitionBy(*partition_columns).options(**PARQUET_OPTIONS).parquet(path)
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    out.write.mode(mode).partitionBy(*partition_columns).options(**PARQUET_OPTIONS).parquet(path)
 
 
 def _of_types(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -108,34 +94,50 @@ def _of_types(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def append_log(catalog_path: str) -> str:
-    """The folder beside a catalog that keeps the rows of each append.
+    """The folder beside a catalog that holds its writer's lease and the rows of unfinished appends.
 
-    Rewriting the catalog doesn't touch it, so a stream over the log sees every row once.
+    Appends made with ``keep_log`` leave their rows there. Rewriting the catalog doesn't touch them,
+    so a stream over the log sees every row once.
     """
     return f"{catalog_path.rstrip('/')}.appends"
 
 
+def _open_appends(spark: SparkSession, catalog_path: str) -> list[str]:
+    """Saved appends, complete in the log, whose results nobody has taken yet."""
+    fs, log = hadoop_path(spark, append_log(catalog_path))
+    if not fs.exists(log):
+        return []
+    names = {f.getPath().getName() for f in fs.listStatus(log)}
+    saved = sorted(n for n in names if not n.startswith("_") and f"_done-{n}" not in names)
+    # Others broke off before the catalog was touched.
+    return [n for n in saved if fs.exists(hadoop_path(spark, f"{append_log(catalog_path)}/{n}/_SUCCESS")[1])]
+
+
+def _saved_rows(spark: SparkSession, catalog_path: str, name: str) -> DataFrame:
+    return spark.read.schema(CATALOG_SCHEMA).parquet(f"{append_log(catalog_path)}/{name}")
+
+
 def finish_appends(spark: SparkSession, catalog_path: str) -> None:
     """Stores what is missing of appends that broke off while they wrote.
 
     Every append first saves its rows beside the catalog. If it fails, some of its files may be
     stored and others not; a novelty check by symbol would then take the symbol for known. Rows
-    saved completely are compared as whole rows, and the missing ones are written.
+    saved completely are compared as whole rows, and the missing ones are written. An append that is
+    still running is waited for, not finished.
     """
-    fs, log = _hadoop_path(spark, append_log(catalog_path))
-    if not fs.exists(log):
+    if not _open_appends(spark, catalog_path):
         return
-    names = {f.getPath().getName() for f in fs.listStatus(log)}
-    for name in sorted(n for n in names if not n.startswith("_") and f"_done-{n}" not in names):
-        saved = f"{append_log(catalog_path)}/{name}"
-        if not fs.exists(_hadoop_path(spark, f"{saved}/_SUCCESS")[1]):
-            continue  # it broke off before the catalog was touched
-        rows = spark.read.schema(CATALOG_SCHEMA).parquet(saved)
-        stored = read_catalog(spark, catalog_path)
-        missing = materialize(rows.subtract(_of_types(stored, rows).select(*rows.columns)))
-        if not missing.isEmpty():
-            write_partitioned(missing, catalog_path)
-        fs.create(_hadoop_path(spark, f"{append_log(catalog_path)}/_done-{name}")[1]).close()
+    with sole_writer(spark, append_log(catalog_path)):
+        for name in _open_appends(spark, catalog_path):
+            fs, stored_mark = hadoop_path(spark, f"{append_log(catalog_path)}/_stored-{name}")
+            if fs.exists(stored_mark):
+                continue
+            rows = _saved_rows(spark, catalog_path, name)
+            stored = read_catalog(spark, catalog_path)
+            missing = materialize(rows.subtract(_of_types(stored, rows).select(*rows.columns)))
+            if not missing.isEmpty():
+                write_partitioned(missing, catalog_path)
+            fs.create(stored_mark).close()
 
 
 def open_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
@@ -144,36 +146,56 @@ def open_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
     Raises if a rewrite broke off between moving the old files away and the new ones in, when the
     catalog would look empty.
     """
-    fs, catalog = _hadoop_path(spark, catalog_path)
+    fs, catalog = hadoop_path(spark, catalog_path)
     if not fs.exists(catalog):
-        aside = fs.globStatus(_hadoop_path(spark, f"{catalog_path.rstrip('/')}.replaced-*")[1])
+        aside = fs.globStatus(hadoop_path(spark, f"{catalog_path.rstrip('/')}.replaced-*")[1])
         if aside:
             raise FileNotFoundError(f"{catalog_path} is missing; a rewrite left its files in {aside[0].getPath()}")
     finish_appends(spark, catalog_path)
     return read_catalog(spark, catalog_path)
 
 
-def delta_append(rows: DataFrame, catalog_path: str, identity: Sequence[str] = IDENTITY_COLUMNS) -> DataFrame:
+def delta_append(
+    rows: DataFrame,
+    catalog_path: str,
+    identity: Sequence[str] = IDENTITY_COLUMNS,
+    report: Callable[[DataFrame], None] | None = None,
+    keep_log: bool = False,
+) -> DataFrame:
     """Appends the rows whose identity is not stored yet and returns exactly those rows.
 
     The batch is made whole-row distinct and checkpointed, so its plan runs once, and compared
-    with the stored identities null-safely, reading only the folders of the batch's types. The new
-    rows are saved beside the catalog before the append: recomputing them afterwards would find
-    them stored, and :func:`finish_appends` needs them if the write fails. Appending the same
-    batch again adds nothing.
+    with the stored identities null-safely, reading only the folders of the batch's types. Other
+    writers wait meanwhile, so jobs that overlap store each row once. The new rows are saved beside
+    the catalog before the append, as :func:`finish_appends` needs them if the write fails. Appending
+    the same batch again adds nothing.
+
+    If an earlier append broke off, nobody has seen its rows: they are returned along with the new
+    ones. ``report`` is called with all of them, for instance to store metrics; if it fails too, the
+    next append returns and reports them again.
     """
     spark = rows.sparkSession
+    log = append_log(catalog_path)
     batch = materialize(storage_rows(rows).distinct())
-    stored = _of_types(open_catalog(spark, catalog_path), batch)
-    name = uuid.uuid4().hex
-    saved = f"{append_log(catalog_path)}/{name}"
-    delta_rows(batch, stored.select(*identity), identity).write.parquet(saved)
-    new = spark.read.schema(batch.schema).parquet(saved)
-    if not new.isEmpty():
-        write_partitioned(new, catalog_path, mode="append")
-    fs, done = _hadoop_path(spark, f"{append_log(catalog_path)}/_done-{name}")
-    fs.create(done).close()
-    return new
+    with sole_writer(spark, log):
+        stored = _of_types(open_catalog(spark, catalog_path), batch)
+        earlier = _open_appends(spark, catalog_path)
+        new = materialize(delta_rows(batch, stored.select(*identity), identity))
+        name, appended = uuid.uuid4().hex, new
+        new.write.parquet(f"{log}/{name}")
+        if not new.isEmpty():
+            write_partitioned(new, catalog_path, mode="append")
+        for other in earlier:
+            appended = appended.unionByName(_saved_rows(spark, catalog_path, other))
+        if report:
+            report(appended)
+        for done in [*earlier, name] if keep_log else earlier:
+            fs, mark = hadoop_path(spark, f"{log}/_done-{done}")
+            fs.create(mark).close()
+        if not keep_log:
+            fs, own = hadoop_path(spark, f"{log}/{name}")
+            fs.delete(own, True)
+    return appended
 
 
 def replace_catalog(rows: DataFrame, catalog_path: str, rows_per_file: int = MAX_ROWS_PER_FILE) -> str:
@@ -182,19 +204,25 @@ def replace_catalog(rows: DataFrame, catalog_path: str, rows_per_file: int = MAX
     The new files are written completely to a sibling folder first; only then is the old
     folder renamed aside and the new one renamed into place. The old files are kept under the
     returned path for the caller to inspect or drop. Tasks are sized from a row count so that a
-    folder with many rows gets files near ``rows_per_file`` rows, not many small ones.
+    folder with many rows gets files near ``rows_per_file`` rows, not many small ones. ``rows`` must
+    not have been read before a running append ended; appends wait while the catalog is replaced.
     """
     spark = rows.sparkSession
+    with sole_writer(spark, append_log(catalog_path)):
+        return _replace(spark, rows, catalog_path, rows_per_file)
+
+
+def _replace(spark: SparkSession, rows: DataFrame, catalog_path: str, rows_per_file: int) -> str:
     staged = materialize(rows)
     # Ranges are only roughly even; aiming at the limit would leave remainders in files of their own.
     partitions = max(1, math.ceil(staged.count() / (0.7 * rows_per_file)))
     run = uuid.uuid4().hex
     staging = f"{catalog_path.rstrip('/')}.rewrite-{run}"
     write_partitioned(staged, staging, mode="errorifexists", num_partitions=partitions)
-    fs, current = _hadoop_path(spark, catalog_path)
-    _, new = _hadoop_path(spark, staging)
+    fs, current = hadoop_path(spark, catalog_path)
+    _, new = hadoop_path(spark, staging)
     backup = f"{catalog_path.rstrip('/')}.replaced-{run}"
-    _, old = _hadoop_path(spark, backup)
+    _, old = hadoop_path(spark, backup)
     if fs.exists(current) and not fs.rename(current, old):
         raise OSError(f"could not move {catalog_path} aside; the new files are in {staging}")
     if not fs.rename(new, current):
