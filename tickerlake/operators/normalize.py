@@ -68,10 +68,10 @@ def normalize_quote_type(quote_type: DataFrame) -> DataFrame:
     return _lower_type(df).drop(*QUOTE_TYPE_DROPPED)
 
 
-def normalize_quotes(quotes: DataFrame) -> DataFrame:
+def normalize_quotes(quotes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The quote fields a catalog needs, renamed, with ``type`` lower-cased and currency case
-    kept (``GBp`` is pence, ``GBP`` pounds)."""
-    kept = quotes.select(*[c for c in quotes.columns if c in QUOTE_FIELDS])
+    kept (``GBp`` is pence, ``GBP`` pounds); ``keep`` columns ride along."""
+    kept = quotes.select(*[c for c in quotes.columns if c in QUOTE_FIELDS or c in keep])
     renamed = kept.withColumnsRenamed(
         {
             "quote_type": "type",
