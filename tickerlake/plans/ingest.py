@@ -21,18 +21,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerlake.functions.columns import is_search_term, utc_date
+from tickerlake.functions.columns import is_search_term, term_index, utc_date
 from tickerlake.operators.normalize import catalog_rows
 from tickerlake.operators.search import lookup_search, typed_hits
 from tickerlake.operators.terms import batch_count, requested_types, split_keys, term_batch, term_count
 from tickerlake.plans.enrich import AsOf, enrich, merged_rows, wanted_symbols
-from tickerlake.schema import ASSET_TYPES, CATALOG_COLUMNS, DEFAULT_BATCH_SIZE, DEFAULT_QUERY_LENGTH
+from tickerlake.schema import ASSET_TYPES, CATALOG_COLUMNS, DEFAULT_BATCH_SIZE, DEFAULT_QUERY_LENGTH, SEARCH_ALPHABET
 from tickerlake.session import materialize
 from tickerlake.sinks.catalog_writer import delta_append, open_catalog
 from tickerlake.sinks.table_store import TableStore
 from tickerlake.sources.tables import Sources, read_source, read_sources
 
 
+# Longer generated terms have no place in a batch; 38^12 terms are far more than anyone searches.
+LONGEST_INDEXED = 12
+
+
 @dataclass(frozen=True)
 class IngestResult:
     """What an ingest appended, and its per-type, per-batch metrics."""
@@ -226,13 +230,14 @@ def _earliest(candidates: DataFrame, order: Sequence[str], carried: Sequence[str
 
 
 def request_candidates(requests: DataFrame, hits: DataFrame) -> DataFrame:
-    """``(type, symbol, request_id, requested_at)`` for everything each request finds.
+    """``(type, symbol, request_id, requested_at, position)`` for everything each request finds.
 
     A request searches its own terms, or else names symbols, or else searches all terms of its
     query length (default 2); a length below 1 is no valid request and finds nothing. Only the
     earliest request for each ``(type, term)`` meets the hits, so repeated requests don't multiply
     them. Generated terms are matched by length: each found ``(type, symbol)`` is reduced to its
     shortest finding term and meets the earliest request for each ``(type, query length)``.
+    ``position`` is the place, from 0, of the finding key among the request's distinct keys.
     """
     terms = F.col("lookup_queries")
     symbols = F.col("symbols")
@@ -243,24 +248,25 @@ def request_candidates(requests: DataFrame, hits: DataFrame) -> DataFrame:
         "request_id",
         "requested_at",
         F.explode(requested_types("types")).alias("type"),
-        F.when(has_terms, split_keys(terms)).alias("terms"),
-        F.when(has_symbols, split_keys(symbols)).alias("symbols"),
+        F.when(has_terms, F.array_distinct(split_keys(terms))).alias("terms"),
+        F.when(has_symbols, F.array_distinct(split_keys(symbols))).alias("symbols"),
         F.when(~has_terms & ~has_symbols, length).alias("query_length"),
     )
     found = typed_hits(hits).select(F.col("requested_type").alias("type"), "term", "symbol")
 
     earliest = F.min(F.struct("requested_at", "request_id")).alias("first")
+    earliest_key = F.min(F.struct("requested_at", "request_id", F.col("position").cast("long").alias("position"))).alias("first")
     by_term = (
         typed.where(F.col("terms").isNotNull())
-        .select("request_id", "requested_at", "type", F.explode("terms").alias("term"))
+        .select("request_id", "requested_at", "type", F.posexplode("terms").alias("position", "term"))
         .groupBy("type", "term")
-        .agg(earliest)
+        .agg(earliest_key)
         .select("type", "term", "first.*")
         .join(found.distinct(), ["type", "term"])
-        .select("type", "symbol", "request_id", "requested_at")
+        .select("type", "symbol", "request_id", "requested_at", "position")
     )
     by_symbol = typed.where(F.col("symbols").isNotNull()).select(
-        "type", F.explode("symbols").alias("symbol"), "request_id", "requested_at"
+        "type", F.posexplode("symbols").alias("position", "symbol"), "request_id", "requested_at"
     )
     generated = (
         typed.where(F.col("query_length") >= 1)
@@ -271,32 +277,81 @@ def request_candidates(requests: DataFrame, hits: DataFrame) -> DataFrame:
     shortest = (
         found.where(is_search_term("term"))
         .groupBy("type", "symbol")
-        .agg(F.min(F.length("term")).alias("length"))
+        .agg(F.min(F.struct(F.length("term").alias("length"), term_index("term", LONGEST_INDEXED).alias("position"))).alias("first"))
+        .select("type", "symbol", "first.*")
     )
     by_length = (
         shortest.join(generated, "type")
         .where(F.col("length") <= F.col("query_length"))
-        .select("type", "symbol", "request_id", "requested_at")
+        .select("type", "symbol", "request_id", "requested_at", "position")
     )
     return by_term.unionByName(by_symbol).unionByName(by_length)
 
 
-def run_ingest_requests(
-    requests: DataFrame, sources: Sources, catalog_path: str
-) -> DataFrame:
+def issued_keys(requests: DataFrame) -> DataFrame:
+    """``(request_id, type, keys, batch_size)``: how many distinct keys each request issues for each type."""
+    given = F.coalesce(*(F.when(F.col(c) != "", F.size(F.array_distinct(split_keys(c)))) for c in ("lookup_queries", "symbols")))
+    length = F.coalesce(F.col("query_length"), F.lit(DEFAULT_QUERY_LENGTH))
+    base = F.lit(len(SEARCH_ALPHABET)).cast("long")
+    generated = F.when(length < 1, F.lit(0)).otherwise(
+        F.aggregate(F.sequence(F.lit(1), F.greatest(length, F.lit(1))), F.lit(0).cast("long"), lambda n, _: (n + 1) * base)
+    )
+    return requests.select(
+        "request_id", F.explode(requested_types("types")).alias("type"), F.coalesce(given, generated).cast("long").alias("keys"),
+        F.greatest(F.coalesce("batch_size", F.lit(DEFAULT_BATCH_SIZE)), F.lit(1)).alias("batch_size"),
+    )
+
+
+def request_batches(requests: DataFrame, first: DataFrame, appended: DataFrame) -> DataFrame:
+    """Per request, type and batch of the request's keys: the keys issued and the rows they added.
+
+    ``first`` tells which request and which of its keys found each ``(type, symbol)`` first.
+    """
+    issued = issued_keys(requests)
+    last = F.greatest(F.ceil(F.col("keys") / F.col("batch_size")), F.lit(1))
+    grid = issued.withColumn("batch", F.explode(F.sequence(F.lit(1).cast("long"), last)))
+    sizes = issued.select("request_id", "type", "batch_size")
+    added = appended.join(first, ["type", "symbol"]).join(sizes, ["request_id", "type"]).groupBy(
+        "request_id", "type", (F.floor(F.col("position") / F.col("batch_size")) + 1).alias("batch")
+    ).agg(F.count(F.lit(1)).alias("new_data"))
+    keys = F.greatest(F.least(F.col("batch_size"), F.col("keys") - (F.col("batch") - 1) * F.col("batch_size")), F.lit(0))
+    return grid.join(added, ["request_id", "type", "batch"], "left").select(
+        "request_id", "type", "batch", keys.cast("long").alias("keys"), F.coalesce("new_data", F.lit(0).cast("long")).alias("new_data")
+    )
+
+
+def ingest_requests(requests: DataFrame, sources: Sources, catalog_path: str, metrics_path: str | None = None) -> IngestResult:
     """Processes every ingest request in time order and appends what each one finds first.
 
-    Each request has its own types, terms or symbols and query length; the rows a request adds
-    are stamped with its request date (UTC) and returned with its ``request_id``.
+    Each request has its own types, terms or symbols, query length and batch size. Its rows carry its
+    date (UTC) and its ``request_id``. The metrics count keys and new rows by request, type and batch;
+    they are stored under ``metrics_path`` before the append counts as reported, so a run that failed
+    is counted by its rerun.
     """
     spark = requests.sparkSession
     catalog = open_catalog(spark, catalog_path)
-    first = materialize(_earliest(request_candidates(requests, sources.hits), ["requested_at", "request_id"], []))
-    credited = first.withColumn("added", utc_date("requested_at"))
-    rows = enrich_credited(credited, sources, catalog)
-    appended = delta_append(rows, catalog_path)
-    request_of = first.select("type", "symbol", "request_id")
-    return appended.join(request_of, ["type", "symbol"], "left").select(*CATALOG_COLUMNS, "request_id")
+    first = materialize(_earliest(request_candidates(requests, sources.hits), ["requested_at", "request_id"], ["position"]))
+    rows = enrich_credited(first.withColumn("added", utc_date("requested_at")), sources, catalog)
+    metrics = []
+
+    def report(appended: DataFrame) -> None:
+        metrics.append(materialize(request_batches(requests, first.select("type", "symbol", "request_id", "position"), appended)))
+        if metrics_path:
+            store_metrics(metrics[0], metrics_path)
+
+    appended = delta_append(rows, catalog_path, report=report)
+    found_by = first.select("type", "symbol", "request_id")
+    return IngestResult(appended.join(found_by, ["type", "symbol"], "left").select(*CATALOG_COLUMNS, "request_id"), metrics[0])
+
+
+def run_ingest_requests(requests: DataFrame, sources: Sources, catalog_path: str) -> DataFrame:
+    """The rows that all requests append, each with the ``request_id`` that found it."""
+    return ingest_requests(requests, sources, catalog_path).appended
+
+
+def request_metrics(batches: DataFrame) -> DataFrame:
+    """Keys issued and rows added by each request and type, from its batches."""
+    return batches.groupBy("request_id", "type").agg(F.sum("keys").alias("keys"), F.sum("new_data").alias("new_data"))
 
 
 # ---------------------------------------------------------------- calendar
@@ -356,7 +411,8 @@ def scheduled_ingest(
     each stamped with the date of the firing that found it."""
     spark = sources.hits.sparkSession
     catalog = open_catalog(spark, catalog_path)
-    rows = enrich_credited(firing_candidates(sources.hits, schedule, start, end), sources, catalog)
+    found = materialize(firing_candidates(sources.hits, schedule, start, end))
+    rows = enrich_credited(found, sources, catalog)
     return delta_append(rows, catalog_path)
 
 

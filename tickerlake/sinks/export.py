@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.schema import ASSET_TYPES, CATALOG_COLUMNS, CATALOG_SCHEMA
+from tickerlake.sinks.table_store import TableStore
 
 FORMATS = ("csv", "json")
 FOLDER_COLUMN = "asset_type"
@@ -88,6 +89,13 @@ def export_catalog(
     return write_export(chosen, out, fmt)
 
 
+def export_tables(store: TableStore, out: str, types: Iterable[str] = ASSET_TYPES, fmt: str = "csv") -> str:
+    """Exports the chosen asset types from their tables; a type without a table gives no rows."""
+    check_format(fmt)
+    chosen = list(types)
+    return export_catalog(store.stored(chosen), out, chosen, fmt)
+
+
 def parse_types(types: str | Iterable[str] | None) -> list[str]:
     """Types as a list; a comma-separated string is split and trimmed, None means all."""
     if types is None:

@@ -10,7 +10,7 @@ second action does not ask again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,19 +28,19 @@ def fetch_with(
     key: str = "symbol",
     max_keys: int = MAX_KEYS_PER_REQUEST,
     concurrency: int | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Answers of ``provider`` for the distinct ``keys``, as a DataFrame of ``schema``.
 
-    ``provider`` receives a pandas frame with one ``key`` column of at most ``max_keys`` rows
-    and returns answer rows (or None for none). With ``concurrency`` the keys are spread over
-    that many partitions first.
+    ``provider`` receives a pandas frame of at most ``max_keys`` rows with the column ``key`` and those
+    that ``carry`` names, and returns answer rows (or None for none). The keys are spread over
+    ``concurrency`` tasks first, by default as many as Spark runs at once.
     """
     if max_keys < 1:
         raise ValueError("max_keys must be at least 1")
     names = schema.names
-    asked = keys.select(key).distinct()
-    if concurrency:
-        asked = asked.repartition(concurrency)
+    asked = keys.select(key, *carry).dropDuplicates([key])
+    asked = asked.repartition(concurrency or keys.sparkSession.sparkContext.defaultParallelism)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
