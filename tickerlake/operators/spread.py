@@ -18,8 +18,13 @@ def spread_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
     Keys with over ``HOT_ROWS`` rows are looked up by broadcast, so their rows stay where they are.
     There can't be more of them than one for every ``HOT_ROWS`` rows, which bounds the broadcast. All
-    other keys are shuffled as usual. ``rows`` is read several times and should be stored.
+    other keys are shuffled as usual, and rows without a key not at all. ``rows`` is read several times
+    and should be stored.
     """
+    if how == "left":
+        found = spread_join(rows.where(F.col(key).isNotNull()), lookup, key, "_left")
+        return found.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
+    how = how.lstrip("_")
     counted = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     hot = materialize(counted.where(F.col("_rows") > HOT_ROWS).select(key))
     if hot.isEmpty():
