@@ -35,6 +35,8 @@ LEADERS = 4
 PAIRS_A_ROW = 2
 # Words of 64 parity bits that go with each index row.
 BRIEF = 4
+# First keys of a set that are compared to list a pair once, not under every key it shares.
+FIRST_KEYS = 6
 # Bits of the table that spares hashing texts whose sets no candidate pair needs.
 WANTED_BITS = 24
 
@@ -73,17 +75,23 @@ def _brief(bits: Column) -> Column:
 
 
 def pairs_across(open_keys: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that share a key but no group and may be similar by their parity."""
+    """The pairs (a, b) of sets that share a key but no group and may be similar by their parity.
+
+    Near copies share most of their keys. A pair with a common one among the first keys of both sets is
+    listed under the least of these alone; the few others are listed under each key they share.
+    """
     words = [f"bits_{i}" for i in range(BRIEF)]
     brief = classes.select("set_id", _brief(F.col("parity")).alias("brief")).select("set_id", *(F.col("brief")[i].alias(w) for i, w in enumerate(words)))
-    rows = open_keys.join(brief, "set_id")
+    first = open_keys.groupBy("set_id").agg(F.slice(F.array_sort(F.collect_list("key")), 1, FIRST_KEYS).alias("first"))
+    rows = open_keys.join(brief.join(first, "set_id"), "set_id")
     rows = stage(rows, "rows-across")
     x, y = rows.alias("x"), rows.alias("y")
     sizes = F.least("x.n", "y.n") * 4 >= F.greatest("x.n", "y.n") * 3
     differ = sum((F.bit_count(F.col(f"x.{w}").bitwiseXOR(F.col(f"y.{w}"))) for w in words), F.lit(0))
     close = sizes & (7 * differ <= F.col("x.n") + F.col("y.n"))
+    once = F.coalesce(F.col("x.key") == F.array_min(F.array_intersect("x.first", "y.first")), F.lit(True))
     # Small as they are, the rows make much work: broadcast, they would be compared in a few tasks.
-    found = x.join(y.hint("merge"), (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & close)
+    found = x.join(y.hint("merge"), (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & close & once)
     return found.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
 
 
