@@ -20,11 +20,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity.toxicity_score(model) < 0.5)
 
 
+def _held(docs: DataFrame) -> DataFrame:
+    """Each row as one column beside its doc_id, so that no name in it can clash with a stage's own."""
+    return docs.select("doc_id", F.struct(*docs.columns).alias("document"), exact_dedup.text_digest("text").alias("digest"))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of equal texts, the one with the smallest doc_id."""
+    """One row of each group of equal texts, the one with the smallest doc_id.
+
+    Texts that differ only in white space are equal, also if their rows have one doc_id.
+    """
     found = exact_dedup.deduplicate_table(docs).where("kept").select(F.col("doc_id").alias("of"), F.col("digest").alias("digest_of"))
-    same = F.col("doc_id").eqNullSafe(F.col("of")) & (exact_dedup.text_digest("text") == F.col("digest_of"))
-    return docs.dropDuplicates(["doc_id", "text"]).join(found, same, "left_semi")
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("digest_of"))
+    return _held(docs).dropDuplicates(["doc_id", "digest"]).join(found, same, "left_semi").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,10 +43,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of its source takes it, up to three times."""
+    """Each document as often as the mix of its source takes it, up to three times.
+
+    The column copy numbers the repetitions; it replaces one of that name.
+    """
     copies = mixing.mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").alias("copies"))
-    repeated = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("of"))).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*docs.columns, "copy")
+    repeated = _held(docs).join(copies, F.col("doc_id").eqNullSafe(F.col("of"))).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select(*(F.col("document")[c].alias(c) for c in docs.columns if c != "copy"), "copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
