@@ -35,6 +35,8 @@ LEADERS = 4
 PAIRS_A_ROW = 2
 # Words of 64 parity bits that go with each index row.
 BRIEF = 4
+# Text hashed at once; the arrays for it take many times its size.
+HASHED_BYTES = 1_000_000
 # First keys of a set that are compared to list a pair once, not under every key it shares.
 FIRST_KEYS = 6
 # Bits of the table that spares hashing texts whose sets no candidate pair needs.
@@ -42,10 +44,12 @@ WANTED_BITS = 24
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
-    """The ids and shingle sets of a batch, a few megabytes of text at a time."""
+    """The ids and shingle sets of a batch, a few megabytes of text at a time, hashed in smaller parts."""
     for a, b in text_slices(batch.column("text")):
         part = batch.slice(a, b - a)
-        yield part.column("doc_id"), shingle_sets(part.column("text").to_pylist())
+        texts = part.column("text")
+        hashed = (shingle_sets(texts.slice(c, d - c).to_pylist()) for c, d in text_slices(texts, HASHED_BYTES))
+        yield part.column("doc_id"), [s for sets in hashed for s in sets]
 
 
 def parity(shingles: np.ndarray) -> np.ndarray:
