@@ -156,3 +156,18 @@ def test_lookup_search_accepts_caller_terms(spark, data_root):
     got = steps.search.lookup_search(hits, terms=terms).select("term").distinct().collect()
     assert {r.term for r in got} <= {"a", "zz"}
     assert steps.search.lookup_search(hits, terms=terms).where(F.col("term") == "A").count() == 0
+
+
+def test_modules_answer_only_the_keys_asked_for(spark, data_root):
+    folder = str(data_root / "odd")
+    tables = [steps.read_source(spark, folder, n) for n in ("quote_type_responses", "profile_responses")]
+    keys = tables[1].select("symbol").distinct().orderBy("symbol").limit(20)
+    asked = {r.symbol for r in keys.collect()}
+    for got, table in zip(steps.responses.fetch_modules(keys, *tables), tables):
+        latest = {}
+        for r in table.where(F.col("symbol").isin(list(asked))).collect():
+            latest.setdefault(r.symbol, []).append(r.fetched_at)
+        want = sorted((s, max(at)) for s, at in latest.items() for t in at if t == max(at))
+        assert sorted((r.symbol, r.fetched_at) for r in got.collect()) == want
+        assert got.columns == table.columns
+    assert want
