@@ -1,6 +1,6 @@
 """Discovery and enrichment: from search hits to the new, valid, merged catalog rows.
 
-The whole dataflow is one lazy plan::
+The dataflow, of which only the wanted keys are stored on the way::
 
     candidates (type, symbol)  from hits of the chosen terms and types
     new        candidates with no stored row of that type and symbol
