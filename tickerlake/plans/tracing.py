@@ -74,7 +74,7 @@ def search_plan(hits: DataFrame) -> DataFrame:
 
     They are the greedy choice: always the term that finds most symbols not found yet. A term that
     beats all terms it shares such a symbol with is chosen sooner or later whatever happens elsewhere,
-    so each turn takes all of these at once, and some ten turns do what would take a turn a term.
+    so each turn takes all of these at once instead of one.
     ``symbols`` counts all symbols that a search finds.
     """
     found = materialize(typed_hits(hits).where(is_search_term("term")).select(F.col("requested_type").alias("type"), "term", "symbol").distinct())
