@@ -76,6 +76,27 @@ def test_near_copies(docs, empty):
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_similar_sets_share_an_index_key():
+    rng = np.random.default_rng(2)
+    compared = 0
+    for _ in range(4000):
+        every = np.unique(rng.integers(0, 2**63, int(rng.integers(3, 500)), dtype=np.uint64))
+        drop = rng.random(2) * 0.25
+        x, y = (every[rng.random(len(every)) >= d] for d in drop)
+        both = len(np.intersect1d(x, y))
+        if min(len(x), len(y)) < 2 or 100 * both < 75 * (len(x) + len(y) - both) or both == len(x) == len(y):
+            continue
+        frequent = every[rng.random(len(every)) < rng.choice([0, 0.5, 0.9, 1])]
+        assert len(np.intersect1d(jaccard_join.index_keys(x, frequent), jaccard_join.index_keys(y, frequent)))
+        compared += 1
+    assert compared > 1000
+
+
+def test_index_keys_grow_with_the_text():
+    shingles = np.unique(np.random.default_rng(4).integers(0, 2**63, 64_000, dtype=np.uint64))
+    assert len(jaccard_join.index_keys(shingles, shingles)) < 2 * len(shingles)
+
+
 @pytest.mark.parametrize("shard", (3000, 1))
 def test_repeated_passages(docs, monkeypatch, shard):
     monkeypatch.setattr(passage_dedup, "SHARD_FRAGMENTS", shard)

@@ -29,6 +29,8 @@ from tickerlake.llm.storage import stage, whole_text
 FREQUENT_SHINGLES = 100_000
 FREQUENT_FROM = 16
 FREQUENT_IN_SLICE = 4
+# Shingles of a set, at least, for each class in which its frequent ones are paired; a power of two.
+CLASS_SHARE = 32
 # Leaders that a set is compared with in each turn.
 LEADERS = 4
 # Pairs across groups for each index row that are few enough to be listed without another turn.
@@ -128,16 +130,32 @@ def frequent_shingles(profile: DataFrame) -> np.ndarray:
 
 
 def index_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The keys under which a set can meet every similar one."""
-    reach = len(shingles) // 4 + 1
-    if len(shingles) < 2:
+    """The keys under which a set can meet every similar one; their number grows with the set.
+
+    Frequent shingles fall into classes and are paired within their class only. With a prefix longer
+    by the number of classes, similar sets share one more shingle than there are classes, so two of
+    these lie in one class. The larger set decides on the number of classes. A set may be either one
+    of a pair, so it takes the fewer classes and the longer prefix of both cases.
+    """
+    n = len(shingles)
+    if n < 2:
         return shingles[:0]  # only an equal set is similar
-    common = np.zeros(len(shingles), bool)
+    reach = n // 4 + 1
+    common = np.zeros(n, bool)
     if len(frequent):
         common = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
     rare = shingles[~common][:reach]
-    last = shingles[common][: reach + 1 - len(rare)] if len(rare) < reach else shingles[:0]
-    first, second = np.triu_indices(len(last), 1)
+    if len(rare) == reach:
+        return rare
+    fewer, more = (max(1, (1 << size.bit_length()) // CLASS_SHARE) for size in (n, 4 * n // 3))
+    last = shingles[common][: reach + more - len(rare)]
+    kind = last & np.uint64(fewer - 1)
+    order = np.argsort(kind, kind="stable")
+    last, kind = last[order], kind[order]
+    at = np.arange(len(last))
+    partners = np.searchsorted(kind, kind, side="right") - at - 1
+    first = np.repeat(at, partners)
+    second = first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(partners) - partners, partners)
     return np.concatenate([rare, mix(last[first] * ODD + last[second])])
 
 
