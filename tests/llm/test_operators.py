@@ -118,10 +118,25 @@ def test_suffix_arrays():
         assert got.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_lines(docs):
-    got = {(r.doc_id, r.text) for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert (33, "a\nb\nc\nd") in got
-    assert (4, "") in got and (7, "two words") in got
+def test_repeated_lines(spark, docs, empty):
+    rng = random.Random(6)
+    made_up = [(i, "\n".join(rng.choice("abc ") for _ in range(rng.randint(0, 9)))) for i in range(60)]
+    rows = [(100, "x\nx\nx\nx"), (101, None), (None, "a\nb\nc\nd"), *made_up]
+    places: dict[tuple, list] = {}
+    for n, (_, text) in sorted(enumerate(rows), key=lambda r: (r[1][0] is None, r[1][0])):
+        lines = (text or "").split("\n")
+        for at in range(len(lines) - 2):
+            if "".join(lines[at : at + 3]).strip():
+                places.setdefault(tuple(lines[at : at + 3]), []).append((n, at))
+    repeated = [p for p in places.values() if len(p) > 1]
+    cover = lambda found: {(n, at + i) for n, at in found for i in range(3)}
+    gone = cover(p for found in repeated for p in found[1:]) - cover(found[0] for found in repeated)
+    want = Counter((i, "\n".join(x for at, x in enumerate((t or "").split("\n")) if (n, at) not in gone)) for n, (i, t) in enumerate(rows))
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text) for r in got) == want
+    assert (100, "x\nx\nx") in want
+    assert line_dedup.drop_repeated_lines(docs).count() == docs.count()
+    assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
 def test_mix_meets_its_targets(docs, empty):
@@ -166,6 +181,13 @@ def test_each_occurrence_of_a_word_draws_its_own_skips(spark):
     assert found() == 1 and found(copy="copy") == 2
 
 
+def test_encoded_tables_decode(docs, empty):
+    model = queries.default_piece_model()
+    decoded = pieces.decode_documents(pieces.encode_documents(docs, model, 0.3), model)
+    assert Counter(map(tuple, decoded.collect())) == Counter((i, t or "") for i, t, *_ in _texts())
+    assert pieces.decode_documents(pieces.encode_documents(empty, model), model).count() == 0
+
+
 def test_long_parts_are_skipped_and_decoded():
     pytest.importorskip("sentencepiece")
     model = queries.default_piece_model()
@@ -218,6 +240,20 @@ def test_top_inner_products(spark):
     assert {tuple(r) for r in vector_search.top_inner_products(table, F.col("vec_id") % 20 == 0).collect()} == want
 
 
+@pytest.mark.parametrize("count", (5, 100))
+def test_large_inner_products_are_exact(spark, count):
+    rng = np.random.default_rng(8)
+    vectors = (rng.normal(size=(count, 6)) * 1e6).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    x = np.floor(vectors.astype(float) * 64).astype(np.int64).astype(object)
+    want = set()
+    for q in range(0, count, 20):
+        best = sorted((-int(x[q] @ v), i) for i, v in enumerate(x) if i != q)[:20]
+        want |= {(q, n, i, -s) for n, (s, i) in enumerate(best, 1)}
+    assert {tuple(r) for r in vector_search.top_inner_products(table, F.col("vec_id") % 20 == 0).collect()} == want
+    assert vector_search.top_inner_products(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

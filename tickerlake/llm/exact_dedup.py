@@ -154,7 +154,8 @@ def deduplicate(batch: DataFrame, snapshot: DataFrame) -> DataFrame:
     key = ["digest", "n_bytes"]
     old = stage(digest_groups(snapshot), "snapshot-digests")
     new = stage(digest_groups(batch), "batch-digests")
-    buckets = old.count() // DIGESTS_PER_FILTER + 1
+    # A task takes a bucket of both tables, so the larger one decides on their number.
+    buckets = max(old.count(), new.count()) // DIGESTS_PER_FILTER + 1
     known = stage(screen(new, snapshot_filters(old, buckets), buckets), "screened-digests")
     meet = new.join(known, key, "left_semi").select(*key, F.col("first").alias("new_first"), F.col("rows").alias("new_rows"))
     merged = old.join(meet, key, "left").select(

@@ -2,7 +2,7 @@
 
 Single lines repeat by chance; three in a row seldom do. Each run of three consecutive lines is
 hashed, the first place of every repeated hash is found over all documents, and the lines that a
-later occurrence covers are removed.
+later occurrence covers are removed. Lines that a first occurrence covers too stay.
 """
 
 from __future__ import annotations
@@ -30,16 +30,18 @@ def line_windows(docs: DataFrame) -> DataFrame:
     )
 
 
-def without_lines(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-    """Each text without the lines covered by windows that start at the given lines."""
+def without_lines(texts: pd.Series, later: pd.Series, first: pd.Series) -> pd.DataFrame:
+    """Each text without the lines that later windows cover and first ones don't, given where they start."""
+    covered = lambda starts: np.asarray(starts, np.int64)[:, None] + np.arange(WINDOW)
     rows = []
-    for text, found in zip(texts, starts):
+    for text, found, kept in zip(texts, later, first):
         if found is None:
             rows.append((text, 0))
             continue
         lines = np.array(text.split("\n"), dtype=object)
         stays = np.ones(len(lines), bool)
-        stays[np.unique(np.asarray(found)[:, None] + np.arange(WINDOW))] = False
+        stays[covered(found)] = False
+        stays[covered(kept)] = True
         rows.append(("\n".join(lines[stays]), int((~stays).sum())))
     return pd.DataFrame(rows, columns=["text", "n_removed"])
 
@@ -47,20 +49,22 @@ def without_lines(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id, text without the repeated lines, n_lines and n_removed for every document.
 
-    Documents are ordered by doc_id, null last. The first occurrence of each window stays. Texts
-    under three lines and windows of blank lines are left alone; null counts as empty. Rows that
-    repeat both doc_id and text are one document and get the same result.
+    Documents are ordered by doc_id, null last. The first occurrence of each repeated window stays,
+    also where a later occurrence of another window, or of the same one, overlaps it. Texts under
+    three lines and windows of blank lines are left alone; null counts as empty. Rows that repeat
+    both doc_id and text are one document and get the same result. An empty table gives an empty one.
     """
     windows = stage(line_windows(docs).distinct(), "line-windows")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "at")
     firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = windows.join(stage(firsts, "repeated-windows"), "window").where(place != F.col("first"))
-    covered = later.groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("starts")).select(
-        F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"), "starts"
-    )
+    repeated = windows.join(stage(firsts, "repeated-windows"), "window").withColumn("is_first", place == F.col("first"))
+    starts = lambda which: F.collect_set(F.when(which, F.col("at")))
+    covered = repeated.groupBy("doc_id", "text_hash").agg(
+        starts(~F.col("is_first")).alias("later"), starts(F.col("is_first")).alias("kept")
+    ).where(F.size("later") > 0).withColumnsRenamed({"doc_id": "of", "text_hash": "hash"})
     keyed = docs.select("doc_id", whole_text().alias("text"), F.xxhash64("text").alias("hash_of"))
     joined = keyed.join(covered, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("hash_of") == F.col("hash")), "left")
     n_lines = lambda text: F.when(F.length(text) > 0, F.regexp_count(text, F.lit("\n")) + 1).otherwise(0)
     remove = F.pandas_udf(without_lines, "text string, n_removed int")
-    left = joined.select("doc_id", n_lines(F.col("text")).alias("n_lines"), remove("text", "starts").alias("left"))
+    left = joined.select("doc_id", n_lines(F.col("text")).alias("n_lines"), remove("text", "later", "kept").alias("left"))
     return left.select("doc_id", "left.text", "n_lines", "left.n_removed")

@@ -293,3 +293,14 @@ def encode_documents(
         F.xxhash64("doc_id", "text", *([copy] if copy else [])).alias("key"),
     )
     return keyed.mapInArrow(encode, ENCODED)
+
+
+def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
+    """doc_id and text of every row of doc_id and pieces; no pieces, or null ones, give an empty text."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [model.decode(np.asarray(p.values)) if p.is_valid and len(p) else "" for p in batch.column("pieces")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+
+    return encoded.select(F.col("doc_id").cast("long"), "pieces").mapInArrow(decode, "doc_id long, text string")

@@ -24,6 +24,9 @@ HEAD = 16
 BLOCK = 4096
 # Queries handled in one pass over the table; their vectors travel to every task.
 QUERIES_PER_PASS = 20_000
+# Products of doubles are exact whole numbers below this.
+EXACT_BELOW = 2.0**53
+NO_SCORE = np.iinfo(np.int64).min
 
 
 def whole_vectors(table: DataFrame) -> DataFrame:
@@ -71,32 +74,39 @@ class _Search:
         turned = queries @ turn
         self.head, self.rest = turned[:, :HEAD], np.linalg.norm(turned[:, HEAD:], axis=1)
         self.length = np.linalg.norm(queries, axis=1)
-        self.scores = np.full((len(ids), k), -np.inf)
+        self.scores = np.full((len(ids), k), NO_SCORE)
         self.found = np.full((len(ids), k), np.iinfo(np.int64).max)
 
     def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        floor = self.scores[:, -1]
-        longest = np.linalg.norm(vectors, axis=1).max(initial=0)
-        asked = np.flatnonzero(self.length * longest + 1e-3 >= floor)
+        floor = self.scores[:, -1].astype(float)
+        highest = self.length * np.linalg.norm(vectors, axis=1).max(initial=0)
+        floor -= 1e-3 + 1e-12 * highest  # more than the rounding errors of bounds
+        asked = np.flatnonzero(highest >= floor)
         if not len(asked) or not len(ids):
             return
         turned = vectors @ self.turn
         bound = self.head[asked] @ turned[:, :HEAD].T + np.outer(self.rest[asked], np.linalg.norm(turned[:, HEAD:], axis=1))
-        near = bound + 1e-3 >= floor[asked, None]
+        near = bound >= floor[asked, None]
         asked, at = asked[near.any(1)], near.any(0)
         if not len(asked):
             return
         ids, vectors = ids[at], vectors[at]
         order = np.argsort(ids, kind="stable")
         ids, vectors = ids[order], vectors[order]
-        exact = self.queries[asked] @ vectors.T
-        exact[self.ids[asked, None] == ids] = -np.inf
-        # With ids ascending, one number orders by score, then by smaller id.
-        ranked = exact * len(ids) - np.arange(len(ids))
-        best = np.argpartition(-ranked, min(self.k, len(ids)) - 1, axis=1)[:, : self.k]
-        scores = np.hstack([self.scores[asked], np.take_along_axis(exact, best, 1)])
+        queries, own = self.queries[asked], self.ids[asked, None] == ids
+        if highest[asked].max() * len(ids) < EXACT_BELOW:
+            exact = queries @ vectors.T
+            exact[own] = NO_SCORE
+            # With ids ascending, one number orders by score, then by smaller id.
+            ranked = exact * len(ids) - np.arange(len(ids))
+            best = np.argpartition(-ranked, min(self.k, len(ids)) - 1, axis=1)[:, : self.k]
+        else:
+            exact = queries.astype(np.int64) @ vectors.astype(np.int64).T
+            exact[own] = NO_SCORE
+            best = np.argsort(~exact, axis=1, kind="stable")[:, : self.k]
+        scores = np.hstack([self.scores[asked], np.take_along_axis(exact, best, 1).astype(np.int64)])
         found = np.hstack([self.found[asked], ids[best]])
-        order = np.lexsort((found, -scores), axis=1)[:, : self.k]
+        order = np.lexsort((found, ~scores), axis=1)[:, : self.k]
         self.scores[asked], self.found[asked] = np.take_along_axis(scores, order, 1), np.take_along_axis(found, order, 1)
 
 
@@ -105,7 +115,7 @@ def top_inner_products(table: DataFrame, is_query: Column, k: int = 20) -> DataF
 
     Every usable row but the query itself is a candidate; ties go to the smaller vec_id. Repeated
     rows count once, shorter vectors are read as followed by zeros, and an empty table gives an
-    empty result. Queries are handled ``QUERIES_PER_PASS`` at a time, each pass reading all rows.
+    empty result. Scores are exact as long as they fit 64 bits. Queries are handled ``QUERIES_PER_PASS`` at a time, each pass reading all rows.
     """
     spark = table.sparkSession
     vectors = stage(whole_vectors(table).repartitionByRange(F.desc("length"), "vec_id").sortWithinPartitions(F.desc("length")), "vectors")
@@ -131,14 +141,14 @@ def top_inner_products(table: DataFrame, is_query: Column, k: int = 20) -> DataF
         def look(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             ids, queries, floor = shared.value
             own = _Search(ids, queries, turn, k)
-            own.scores[:] = floor[:, None] - 0.5  # a score equal to the floor may still win by its id
+            own.scores[:] = np.maximum(floor, NO_SCORE + 1)[:, None] - 1  # a score equal to the floor may still win by its id
             for batch in batches:
                 for i in range(0, len(batch), BLOCK):
                     part = batch.slice(i, BLOCK)
                     own.add(part.column("vec_id").to_numpy(), _matrix(part.column("v"), width))
-            real = own.found < np.iinfo(np.int64).max
+            real = (own.found < np.iinfo(np.int64).max) & (own.scores > NO_SCORE)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(ids, real.sum(1))), pa.array(own.found[real]), pa.array(own.scores[real].astype(np.int64))],
+                [pa.array(np.repeat(ids, real.sum(1))), pa.array(own.found[real]), pa.array(own.scores[real])],
                 names=["query_id", "vec_id", "score"],
             )
 
