@@ -97,9 +97,11 @@ def test_index_keys_grow_with_the_text():
     assert len(jaccard_join.index_keys(shingles, shingles)) < 2 * len(shingles)
 
 
-@pytest.mark.parametrize("shard", (3000, 1))
-def test_repeated_passages(docs, monkeypatch, shard):
+@pytest.mark.parametrize("shard, size", ((3000, 1_000_000), (1, 1_000_000), (1, 1), (3, 1)))
+def test_repeated_passages(docs, empty, monkeypatch, shard, size):
     monkeypatch.setattr(passage_dedup, "SHARD_FRAGMENTS", shard)
+    monkeypatch.setattr(passage_dedup, "SHARD_BYTES", size)
+    assert passage_dedup.drop_repeated_passages(empty).count() == 0
     texts = [(i, (t or "").encode()) for i, t, *_ in _texts()]
     seen = Counter(t[i : i + 200] for _, t in texts for i in range(len(t) - 199))
     want = Counter()
