@@ -273,6 +273,27 @@ def test_toxicity_keeps_the_share_of_toxic_documents(spark, monkeypatch):
     assert toxicity.fit_toxicity(docs, labels).score("the same few words") == pytest.approx(0.1, abs=0.01)
 
 
+def test_toxicity_learns_every_recurring_mark(spark):
+    rng = random.Random(5)
+    name = lambda: "".join(rng.choice("bcdfghklmnprstvw") + rng.choice("aeiou") for _ in range(4))
+    usual, marks = [name() for _ in range(300)], [name() for _ in range(400)]
+    text = lambda toxic: " ".join(rng.sample(usual, 60) + rng.sample(marks, 20) * toxic)
+    rows = [(i, text(i % 4 == 0), i % 4 == 0, "clash", 1) for i in range(800)]
+    # Copies of one ordinary document that are labelled toxic do not make its words marks.
+    rows += [(1000 + i, rows[1][1] + f" {name()}", i < 30, None, None) for i in range(40)]
+    rows += [(2000, None, False, None, None), (2001, "", False, None, None), (None, "no id", True, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic boolean, number string, half int")
+    labels = docs.select("doc_id", F.col("toxic").cast("int"))
+    model = toxicity.fit_toxicity(docs, labels)
+    assert all(model.score(text(True)) > 0.5 > model.score(text(False)) for _ in range(50))
+    assert all(model.score(f"{' '.join(rng.sample(usual, 60))} {' '.join(marks[i : i + 10])}") > 0.5 for i in range(0, 400, 10))
+    assert model.score(rows[1][1]) < 0.5 and model.score("") < 0.5
+    assert model.score((text(False) + " ") * 3000) < 0.5
+    scored = docs.select(toxicity.toxicity_score(model).alias("score")).collect()
+    assert len(scored) == len(rows) and all(0 <= r.score <= 1 for r in scored)
+    assert toxicity.fit_toxicity(docs.limit(0), labels.limit(0)).score("text") == 0
+
+
 def test_pipeline_keeps_columns(spark, data_root):
     import corpus_pipeline
 
