@@ -256,6 +256,18 @@ def test_large_inner_products_are_exact(spark, count):
     assert vector_search.top_inner_products(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+@pytest.mark.parametrize("dropout", (0, 0.001, 0.1, 0.7, 1))
+def test_skips_do_not_depend_on_what_is_remembered(monkeypatch, dropout):
+    texts = ["the quick brown fox jumps " * 20, "internationalisation" * 5, "a", "", "Straße 東京 \n\n x"]
+    encoded = []
+    for longest in (0, 4, 1000):
+        monkeypatch.setattr(pieces, "LONGEST_REMEMBERED", longest)
+        model = queries.default_piece_model()
+        encoded.append([x.tolist() for x in model.encode(texts, list(range(len(texts))), dropout, 7)])
+        assert [model.decode(np.array(x, np.int64)) if x else "" for x in encoded[-1]] == texts
+    assert encoded[0] == encoded[1] == encoded[2]
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

@@ -31,7 +31,7 @@ PARTS = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 BLANK = "▁"
 NONE = np.int64(2**62)
 REMEMBERED = 1_000_000
-# Longer parts hardly ever occur twice in the same form, so they are encoded each time.
+# Longer parts hardly ever occur twice, so they are encoded each time, with the same skips.
 LONGEST_REMEMBERED = 32
 SLICE_BYTES = 4_000_000
 ENCODED = "doc_id long, pieces array<int>, n_pieces int, lossless boolean"
@@ -56,6 +56,30 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def passed_over(keys: np.ndarray, number: int | np.ndarray, dropout: float) -> np.ndarray:
+    """How many candidates pass until the skip of the given number."""
+    return np.log(draws(keys, number)) / np.log1p(-min(dropout, 1 - 2.0**-53))
+
+
+def skipped_flags(keys: np.ndarray, sizes: np.ndarray, dropout: float) -> np.ndarray:
+    """For each key so many flags as its size: whether the first, second, ... candidate is skipped."""
+    flags = np.zeros(sizes.sum(), bool)
+    drawn = (sizes * dropout * 1.2).astype(np.int64) + 20
+    while dropout > 0 and len(keys):
+        number = ranges(np.zeros(len(keys), np.int64), drawn)
+        gaps = np.minimum(passed_over(np.repeat(keys, drawn), number, dropout), sizes.max()).astype(np.int64) + 1
+        total = np.cumsum(gaps)
+        ends = np.cumsum(drawn) - 1
+        before = np.r_[0, total[ends[:-1]]]
+        if (total[ends] - before > sizes).all():
+            place = total - 1 - np.repeat(before, drawn)
+            inside = place < np.repeat(sizes, drawn)
+            flags[(place + np.repeat(np.cumsum(sizes) - sizes, drawn))[inside]] = True
+            break
+        drawn *= 2
+    return flags
+
+
 class Segmentations:
     """Parts with given candidates skipped, as nodes of trees, and the pieces of each.
 
@@ -215,12 +239,12 @@ class PieceModel:
         if len(long := np.flatnonzero(node < 0)):
             names = [parts[i] for i in long.tolist()]
             flags = 3 * np.fromiter(map(len, names), np.int64, len(names))
-            skipped = draws(np.repeat(keys[long], flags), ranges(np.zeros(len(long), np.int64), flags)) <= dropout
+            skipped = skipped_flags(keys[long], flags, dropout)
             node[long] = memory.add(names, [()] * len(names), self.encode_parts(names, skipped), closed=True)
         going, skips = np.arange(len(parts) if dropout > 0 else 0), 0
         while len(going):
             _, _, slot, first, candidates = memory.nodes[:, node[going]]
-            passed = np.log(draws(keys[going], skips)) / np.log1p(-min(dropout, 1 - 2.0**-53))
+            passed = passed_over(keys[going], skips, dropout)
             on = passed < candidates - first
             passed, going = passed[on].astype(np.int64), going[on]
             slot, skip = slot[on] + passed, first[on] + passed
