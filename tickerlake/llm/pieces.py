@@ -33,7 +33,9 @@ NONE = np.int64(2**62)
 REMEMBERED = 300_000
 # Longer parts hardly ever occur twice, so they are encoded each time, with the same skips.
 LONGEST_REMEMBERED = 32
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 4_000_000
+# Text that is encoded at a time; several arrays hold numbers for each of its characters.
+ENCODED_BYTES = 1_000_000
 ENCODED = "doc_id long, pieces array<int>, n_pieces int, lossless boolean"
 
 
@@ -298,7 +300,7 @@ def encode_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
-            for a, b in text_slices(texts):
+            for a, b in text_slices(texts, ENCODED_BYTES):
                 part = texts.slice(a, b - a).to_pylist()
                 found = model.encode(part, batch.column("key").slice(a, b - a).to_pylist(), dropout, seed)
                 offsets = np.r_[0, np.cumsum([len(x) for x in found])].astype(np.int32)
