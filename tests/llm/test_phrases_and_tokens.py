@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickerlake.llm import fill_middle, phrase_dedup, queries
@@ -51,6 +52,15 @@ def test_phrases_of_earlier_documents_go(spark, monkeypatch, units):
     assert Counter(map(tuple, phrase_dedup.drop_earlier_phrases(_table(spark, _phrase_texts())).collect())) == want
 
 
+@pytest.mark.parametrize("firsts", ((2, 5), (5, 2)))
+def test_the_earliest_document_of_a_phrase_counts(firsts):
+    text = b" ".join(b"w%d" % i for i in range(13))
+    phrases = [{"document": None, "number": None, "place": first, "text": text, "starts": 1} for first in firsts]
+    units = [{"document": 10 * place, "number": 0, "place": place, "text": text, "starts": None} for place in (2, 5, 7)]
+    found = phrase_dedup.locate(pa.Table.from_pylist(phrases + units))
+    assert found.to_pylist() == [{"document": d, "number": 0, "starts": 1} for d in (50, 70)]
+
+
 def test_no_documents_have_no_phrases(spark):
     assert phrase_dedup.drop_earlier_phrases(_table(spark, []).limit(0)).count() == 0
 

@@ -180,7 +180,10 @@ def _letters(words: list[bytes], known: dict[bytes, str], learn: bool) -> str:
 
 
 def locate(shard: pa.Table) -> pa.Table:
-    """document, number and starts (a bit for each phrase that an earlier document has) of a shard's units."""
+    """document, number and starts (a bit for each phrase that an earlier document has) of a shard's units.
+
+    A phrase may come with several documents that have it, in any order; the earliest counts.
+    """
     phrases = shard.filter(shard.column("starts").is_valid())
     known: dict[bytes, str] = {}
     automaton = ahocorasick.Automaton()
@@ -188,7 +191,8 @@ def locate(shard: pa.Table) -> pa.Table:
         letters = _letters(text.split(), known, learn=True)
         for i in range(UNIT):
             if starts >> i & 1:
-                automaton.add_word(letters[2 * i : 2 * (i + PHRASE)], first)
+                phrase = letters[2 * i : 2 * (i + PHRASE)]
+                automaton.add_word(phrase, min(first, automaton.get(phrase, first)))
     found = []
     if len(automaton):
         automaton.make_automaton()
