@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -256,6 +257,18 @@ def test_large_inner_products_are_exact(spark, count):
     assert vector_search.top_inner_products(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_many_queries_are_never_held_against_a_whole_block():
+    rng = np.random.default_rng(5)
+    queries, vectors = (rng.integers(-64, 64, (n, 20)).astype(float) for n in (4000, vector_search.BLOCK))
+    tracemalloc.start()
+    search = vector_search._Search(np.arange(4000), queries, np.eye(20), 5)
+    search.add(np.arange(len(vectors)) + 4000, vectors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (search.scores[::100] == -np.sort(-(queries[::100] @ vectors.T), axis=1)[:, :5]).all()
+    assert peak < len(queries) * len(vectors) * 8
+
+
 @pytest.mark.parametrize("dropout", (0, 0.001, 0.1, 0.7, 1))
 def test_skips_do_not_depend_on_what_is_remembered(monkeypatch, dropout):
     texts = ["the quick brown fox jumps " * 20, "internationalisation" * 5, "a", "", "Straße 東京 \n\n x"]

@@ -24,6 +24,10 @@ HEAD = 16
 BLOCK = 4096
 # Queries handled in one pass over the table; their vectors travel to every task.
 QUERIES_PER_PASS = 20_000
+# Fewer queries if their vectors hold more numbers than this.
+NUMBERS_PER_PASS = 4_000_000
+# Queries compared with a block at a time; several arrays hold a number for each such pair.
+COMPARED = 512
 # Products of doubles are exact whole numbers below this.
 EXACT_BELOW = 2.0**53
 NO_SCORE = np.iinfo(np.int64).min
@@ -78,23 +82,28 @@ class _Search:
         self.found = np.full((len(ids), k), np.iinfo(np.int64).max)
 
     def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Compare all queries with more candidates, ``COMPARED`` queries at a time."""
         floor = self.scores[:, -1].astype(float)
         highest = self.length * np.linalg.norm(vectors, axis=1).max(initial=0)
         floor -= 1e-3 + 1e-12 * highest  # more than the rounding errors of bounds
         asked = np.flatnonzero(highest >= floor)
         if not len(asked) or not len(ids):
             return
-        turned = vectors @ self.turn
-        bound = self.head[asked] @ turned[:, :HEAD].T + np.outer(self.rest[asked], np.linalg.norm(turned[:, HEAD:], axis=1))
-        near = bound >= floor[asked, None]
-        asked, at = asked[near.any(1)], near.any(0)
-        if not len(asked):
-            return
-        ids, vectors = ids[at], vectors[at]
         order = np.argsort(ids, kind="stable")
         ids, vectors = ids[order], vectors[order]
+        turned = vectors @ self.turn
+        head, rest = turned[:, :HEAD].T, np.linalg.norm(turned[:, HEAD:], axis=1)
+        for i in range(0, len(asked), COMPARED):
+            some = asked[i : i + COMPARED]
+            near = self.head[some] @ head + np.outer(self.rest[some], rest) >= floor[some, None]
+            some, at = some[near.any(1)], near.any(0)
+            if len(some):
+                self._score(some, highest[some].max(), ids[at], vectors[at])
+
+    def _score(self, asked: np.ndarray, highest: float, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Merge the exact products of some queries and candidates, by ascending id, into the best."""
         queries, own = self.queries[asked], self.ids[asked, None] == ids
-        if highest[asked].max() * len(ids) < EXACT_BELOW:
+        if highest * len(ids) < EXACT_BELOW:
             exact = queries @ vectors.T
             exact[own] = NO_SCORE
             # With ids ascending, one number orders by score, then by smaller id.
@@ -115,7 +124,8 @@ def top_inner_products(table: DataFrame, is_query: Column, k: int = 20) -> DataF
 
     Every usable row but the query itself is a candidate; ties go to the smaller vec_id. Repeated
     rows count once, shorter vectors are read as followed by zeros, and an empty table gives an
-    empty result. Scores are exact as long as they fit 64 bits. Queries are handled ``QUERIES_PER_PASS`` at a time, each pass reading all rows.
+    empty result. Scores are exact as long as they fit 64 bits. Queries are handled in
+    passes of up to ``QUERIES_PER_PASS``, each pass reading all rows, so the driver never holds more.
     """
     spark = table.sparkSession
     vectors = stage(whole_vectors(table).repartitionByRange(F.desc("length"), "vec_id").sortWithinPartitions(F.desc("length")), "vectors")
@@ -127,7 +137,7 @@ def top_inner_products(table: DataFrame, is_query: Column, k: int = 20) -> DataF
     # Tasks see their blocks in order of length; a first look at the longest gives them a floor.
     longest = vectors.orderBy(F.desc("length"), "vec_id").limit(BLOCK).toArrow()
     asked = vectors.where(is_query).count()
-    passes = -(-asked // QUERIES_PER_PASS)
+    passes = -(-asked // max(1, min(QUERIES_PER_PASS, NUMBERS_PER_PASS // width)))
     results = []
     for n in range(passes):
         mine = F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == n
@@ -153,6 +163,7 @@ def top_inner_products(table: DataFrame, is_query: Column, k: int = 20) -> DataF
             )
 
         results.append(stage(vectors.select("vec_id", "v").mapInArrow(look, "query_id long, vec_id long, score long"), "near"))
+        shared.destroy()
     if not results:
         return spark.createDataFrame([], schema)
     found = results[0]
