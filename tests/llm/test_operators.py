@@ -230,6 +230,20 @@ def test_urls_are_scored_as_a_whole(spark):
     assert score[0] < score[1] and score[2] < score[3]
 
 
+def test_runs_of_urls_are_not_broadcast(spark, monkeypatch):
+    plans, stage = {}, url_filter.stage
+
+    def planned(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return stage(df, label)
+
+    monkeypatch.setattr(url_filter, "stage", planned)
+    pages = spark.createDataFrame([(1, "http://a.net/x"), (2, "http://b.org/fr/y"), (3, "http://c.com/z")], "page_id int, url string")
+    assert url_filter.judge_urls(pages, queries.URL_RULES).count() == 3
+    # Only the table of single characters, which stays small, is.
+    assert plans["url-scores"].count("BroadcastHashJoin") == 1
+
+
 def test_top_inner_products(spark):
     rng = np.random.default_rng(5)
     vectors = [[float(x) for x in rng.normal(size=6)] for _ in range(90)] + [[1.0] * 6] * 30
