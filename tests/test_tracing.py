@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -52,6 +53,19 @@ def test_search_plan_is_the_greedy_choice(spark, data_root, scale):
     assert {tuple(r) for r in tracing.search_plan_job(spark, folder).collect()} == want
 
 
+def test_search_plan_keeps_the_hits_of_a_symbol_in_place(spark, monkeypatch):
+    # Each term shares one symbol with the next and finds more than it, so they are chosen one by one.
+    terms, plans = "abcdef", []
+    rows = {("equity", t, f"{t}{i}") for n, t in enumerate(terms) for i in range(3 * (len(terms) - n))}
+    rows |= {("equity", t, f"{n + k}-shared") for n, t in enumerate(terms) for k in (0, 1)}
+    hits = spark.createDataFrame([*rows, *rows], "requested_type string, term string, symbol string")
+    keep = tracing.stage
+    monkeypatch.setattr(tracing, "stage", lambda df, label: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df, label))
+    assert {tuple(r) for r in tracing.search_plan(hits).collect()} == {("equity", t, 3 * (len(terms) - n) + 2) for n, t in enumerate(terms)}
+    assert len(plans) > len(terms)
+    assert not [p for p in plans if re.search(r"hashpartitioning\([^)]*symbol[^)]*\), ENSURE_REQUIREMENTS", p)]
+
+
 def test_archive_keeps_each_hit_once_over_restarts(spark, data_root, scratch):
     hits = read_source(spark, str(data_root / "odd"), "lookup_hits")
     landing, archive, quarantine = (str(scratch / n) for n in ("landing", "archive", "quarantine"))

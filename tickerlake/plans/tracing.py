@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import is_search_term, utc_date
+from tickerlake.llm.storage import stage
 from tickerlake.operators.responses import current_rows
 from tickerlake.operators.search import typed_hits
 from tickerlake.operators.spread import spread_join
 from tickerlake.plans.enrich import found_symbols
 from tickerlake.schema import DEFAULT_QUERY_LENGTH
-from tickerlake.session import materialize
 from tickerlake.sources.catalog import stored_keys
 from tickerlake.sources.tables import Sources, read_source, read_sources
 
+# Terms whose counts every task may hold; more are joined by shuffling.
+BROADCAST_TERMS = 2_000_000
+# Hits whose symbols one task compares.
+PART_ROWS = 1_000_000
+
 
 def ingest_outcomes(sources: Sources, catalog: DataFrame, query_length: int = DEFAULT_QUERY_LENGTH) -> DataFrame:
     """Each found ``(type, symbol)`` with what an ingest makes of it and the types its answers name.
@@ -76,22 +81,49 @@ def search_plan(hits: DataFrame) -> DataFrame:
     beats all terms it shares such a symbol with is chosen sooner or later whatever happens elsewhere,
     so each turn takes all of these at once instead of one.
     ``symbols`` counts all symbols that a search finds.
+
+    The rows of a symbol stay where they are, and each turn brings them what is known of their terms.
+    So only counts are shuffled: of the symbols that prefer a term, and of those just found. Rows are
+    moved again when half of them are done with.
     """
-    found = materialize(typed_hits(hits).where(is_search_term("term")).select(F.col("requested_type").alias("type"), "term", "symbol").distinct())
-    left, chosen = found, []
-    while not left.isEmpty():
-        gains = left.groupBy("type", "term").agg(F.count(F.lit(1)).alias("gain"))
-        offers = left.join(gains, ["type", "term"])
-        best = offers.groupBy("type", "symbol").agg(F.min(F.struct((-F.col("gain")).alias("loss"), "term")).alias("best"))
-        won = best.groupBy("type", "best").agg(F.count(F.lit(1)).alias("won")).where("won = -best.loss").select("type", "best.term")
-        chosen.append(materialize(won))
-        covered = left.join(chosen[-1], ["type", "term"], "left_semi").select("type", "symbol").distinct()
-        left = materialize(left.join(covered, ["type", "symbol"], "left_anti"))
-    sizes = found.groupBy("type", "term").agg(F.count(F.lit(1)).alias("symbols"))
-    terms = found.select("type", "term").limit(0)
-    for part in chosen:
-        terms = terms.unionByName(part)
-    return sizes.join(terms, ["type", "term"], "left_semi")
+    search, instrument = ["type", "term"], ["type", "symbol"]
+    asked = typed_hits(hits).where(is_search_term("term")).select(F.col("requested_type").alias("type"), "term", "symbol")
+    parts = max(hits.sparkSession.sparkContext.defaultParallelism, asked.count() // PART_ROWS)
+    together = lambda rows: rows.repartition(parts, *instrument).distinct().sortWithinPartitions(*instrument).persist()
+    found = together(asked)
+    held, turn = found.count(), 0
+    sizes = found.groupBy(search).agg(F.count(F.lit(1)).alias("symbols"))
+    # gain: how many symbols of the term are not found yet; turn: the one that chose the term.
+    terms = stage(sizes.select("*", F.col("symbols").alias("gain"), F.lit(None).cast("int").alias("turn")), "terms")
+    while True:
+        known, left = terms.agg(F.count(F.lit(1)), F.coalesce(F.sum("gain"), F.lit(0))).first()
+        if 0 < 2 * left <= held:
+            rest = stage(_with_turn(found, terms, known).where("found_in IS NULL").select(found.columns), "hits-left")
+            found.unpersist()
+            found = together(rest)
+            held = found.count()
+        if not left:
+            found.unpersist()
+            return terms.where("turn IS NOT NULL").select(*search, "symbols")
+        offer = F.struct((-F.col("gain")).alias("loss"), "term")
+        offers = found.join(_lookup(terms.drop("symbols"), known), search).groupBy(instrument).agg(F.min("turn").alias("found_in"), F.min(offer).alias("best"))
+        best = offers.where("found_in IS NULL").groupBy("type", "best").agg(F.count(F.lit(1)).alias("won"))
+        won = best.where("won = -best.loss").select("type", "best.term", F.lit(turn).alias("now"))
+        terms = stage(terms.join(won, search, "left").withColumn("turn", F.coalesce("turn", "now")).drop("now"), "terms")
+        lost = _with_turn(found, terms, known).where(F.col("found_in") == turn).groupBy(search).agg(F.count(F.lit(1)).alias("lost"))
+        rest = terms.join(lost, search, "left").withColumn("gain", F.col("gain") - F.coalesce("lost", F.lit(0))).drop("lost")
+        terms, turn = stage(rest.where("gain > 0 OR turn IS NOT NULL"), "terms"), turn + 1
+
+
+def _lookup(terms: DataFrame, known: int) -> DataFrame:
+    return F.broadcast(terms) if known <= BROADCAST_TERMS else terms
+
+
+def _with_turn(found: DataFrame, terms: DataFrame, known: int) -> DataFrame:
+    """``found`` with the first turn that chose a term of the row's symbol, null if none did."""
+    chosen = terms.where("turn IS NOT NULL").select("type", "term", "turn")
+    found_in = F.min("turn").over(Window.partitionBy("type", "symbol"))
+    return found.join(_lookup(chosen, known), ["type", "term"], "left").withColumn("found_in", found_in)
 
 
 def search_plan_job(spark: SparkSession, folder: str) -> DataFrame:
