@@ -93,6 +93,16 @@ def test_similar_sets_share_an_index_key():
     assert compared > 1000
 
 
+def test_parity_tells_sets_apart_that_are_almost_similar():
+    rng = np.random.default_rng(5)
+    told = 0
+    for _ in range(200):
+        every = rng.integers(0, 2**63, 171, dtype=np.uint64)
+        x, y = (jaccard_join.parity(np.sort(s)) for s in (every[:146], every[25:]))  # 121 of 171 are shared
+        told += 7 * sum(int(v).bit_count() for v in (x ^ y).view(np.uint64)) > 2 * 146
+    assert told > 180
+
+
 def test_index_keys_grow_with_the_text():
     shingles = np.unique(np.random.default_rng(4).integers(0, 2**63, 64_000, dtype=np.uint64))
     assert len(jaccard_join.index_keys(shingles, shingles)) < 2 * len(shingles)

@@ -35,8 +35,11 @@ CLASS_SHARE = 32
 LEADERS = 4
 # Pairs across groups for each index row that are few enough to be listed without another turn.
 PAIRS_A_ROW = 2
-# Words of 64 parity bits that go with each index row.
-BRIEF = 4
+# Words of 64 parity bits that every set has, at least. With few bits for their size, sets of large
+# groups look similar that are just not, and all pairs of them would have to be compared.
+BRIEF = 16
+# Half of all bits differ by chance, which rules out nothing for sets of more shingles.
+BRIEF_TELLS = 7 * 64 * BRIEF // 4
 # Text hashed at once; the arrays for it take many times its size.
 HASHED_BYTES = 1_000_000
 # First keys of a set that are compared to list a pair once, not under every key it shares.
@@ -86,15 +89,14 @@ def pairs_across(open_keys: DataFrame, classes: DataFrame) -> DataFrame:
     Near copies share most of their keys. A pair with a common one among the first keys of both sets is
     listed under the least of these alone; the few others are listed under each key they share.
     """
-    words = [f"bits_{i}" for i in range(BRIEF)]
-    brief = classes.select("set_id", _brief(F.col("parity")).alias("brief")).select("set_id", *(F.col("brief")[i].alias(w) for i, w in enumerate(words)))
+    brief = classes.select("set_id", F.when(F.col("n") < BRIEF_TELLS, _brief(F.col("parity"))).alias("brief"))
     first = open_keys.groupBy("set_id").agg(F.slice(F.array_sort(F.collect_list("key")), 1, FIRST_KEYS).alias("first"))
     rows = open_keys.join(brief.join(first, "set_id"), "set_id")
     rows = stage(rows, "rows-across")
     x, y = rows.alias("x"), rows.alias("y")
     sizes = F.least("x.n", "y.n") * 4 >= F.greatest("x.n", "y.n") * 3
-    differ = sum((F.bit_count(F.col(f"x.{w}").bitwiseXOR(F.col(f"y.{w}"))) for w in words), F.lit(0))
-    close = sizes & (7 * differ <= F.col("x.n") + F.col("y.n"))
+    differ = sum((F.bit_count(F.col("x.brief")[i].bitwiseXOR(F.col("y.brief")[i])) for i in range(BRIEF)), F.lit(0))
+    close = sizes & F.coalesce(7 * differ <= F.col("x.n") + F.col("y.n"), F.lit(True))
     once = F.coalesce(F.col("x.key") == F.array_min(F.array_intersect("x.first", "y.first")), F.lit(True))
     # Small as they are, the rows make much work: broadcast, they would be compared in a few tasks.
     found = x.join(y.hint("merge"), (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & close & once)
