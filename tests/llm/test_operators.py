@@ -103,6 +103,37 @@ def test_parity_tells_sets_apart_that_are_almost_similar():
     assert told > 180
 
 
+def test_large_similar_sets_meet_in_a_similar_part():
+    rng = np.random.default_rng(6)
+    compared = 0
+    for _ in range(300):
+        every = np.unique(rng.integers(0, 2**63, int(rng.integers(900, 9000)), dtype=np.uint64))
+        x, y = (every[rng.random(len(every)) >= d] for d in rng.random(2) * 0.25)
+        both = len(np.intersect1d(x, y))
+        if 100 * both < 75 * (len(x) + len(y) - both):
+            continue
+        frequent = every[rng.random(len(every)) < rng.choice([0, 0.5, 0.9, 1])]
+        parts = jaccard_join.part_count(min(len(x), len(y)))
+        part = lambda s: s >> jaccard_join.PART_SHIFT & np.uint64(parts - 1)
+        met = np.unique(part(np.intersect1d(jaccard_join.part_keys(x, frequent), jaccard_join.part_keys(y, frequent))))
+        of = [[s[part(s) == p] for s in (x, y)] for p in met]
+        assert any(7 * len(np.setxor1d(a, b)) <= len(a) + len(b) for a, b in of)
+        compared += 1
+    assert compared > 100
+
+
+def test_large_sets_with_a_common_passage_are_no_candidates(spark):
+    rng = np.random.default_rng(7)
+    common = rng.integers(0, 2**63, 30, dtype=np.uint64)
+    sets = [np.unique(np.r_[common, rng.integers(0, 2**63, 4000, dtype=np.uint64)]) for _ in range(12)]
+    sets.append(np.delete(sets[0], np.s_[::9]))
+    rows = [(i, len(s), jaccard_join.parity(s).tolist(), jaccard_join.part_sizes(s).tolist()) for i, s in enumerate(sets)]
+    classes = spark.createDataFrame(rows, "set_id long, n long, parity array<long>, held array<int>")
+    keys = [(k, i, len(s), i) for i, s in enumerate(sets) for k in jaccard_join.part_keys(s, common[:0]).view(np.int64).tolist()]
+    found = jaccard_join.pairs_across(spark.createDataFrame(keys, "key long, set_id long, n int, root long"), classes)
+    assert [tuple(r) for r in found.collect()] == [(0, 12)]
+
+
 def test_index_keys_grow_with_the_text():
     shingles = np.unique(np.random.default_rng(4).integers(0, 2**63, 64_000, dtype=np.uint64))
     assert len(jaccard_join.index_keys(shingles, shingles)) < 2 * len(shingles)

@@ -5,6 +5,10 @@ two similar sets share a shingle among the first quarter of either, and two shin
 is one longer. Rare shingles are indexed alone, frequent ones only in pairs, so a passage that many
 documents quote brings none of them together unless they consist of such passages.
 
+Large sets are cut into parts by their hashes. If two sets are similar, then so is one of their
+parts at least, hence every part is indexed like a set of its own. A key thus stands for a part small
+enough for a few parity bits to tell whether it resembles another set's.
+
 Sets that share an index key are first compared with a few leaders each, and what is linked is
 grouped. This is repeated with other leaders while it joins groups. Only keys that still lie in
 several groups are then searched for pairs across groups. So a group of near copies needs a few
@@ -13,7 +17,7 @@ comparisons a member, and no link between groups is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +42,11 @@ PAIRS_A_ROW = 2
 # Words of 64 parity bits that every set has, at least. With few bits for their size, sets of large
 # groups look similar that are just not, and all pairs of them would have to be compared.
 BRIEF = 16
-# Half of all bits differ by chance, which rules out nothing for sets of more shingles.
-BRIEF_TELLS = 7 * 64 * BRIEF // 4
+# Shingles of a part, about; as many as a part has parity bits. Their lowest bits number these parity
+# bits, the next ones the part.
+PART = 64 * BRIEF
+PART_SHIFT = np.uint64(PART.bit_length() - 1)
+PART_BITS = np.uint64((1 << 20) - 1) << PART_SHIFT
 # Text hashed at once; the arrays for it take many times its size.
 HASHED_BYTES = 1_000_000
 # First keys of a set that are compared to list a pair once, not under every key it shares.
@@ -57,6 +64,22 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
         yield part.column("doc_id"), [s for sets in hashed for s in sets]
 
 
+def part_count(n: int) -> int:
+    """Into how many parts a set of n shingles is cut, a power of two."""
+    return max(1, (1 << (n - 1).bit_length()) // PART)
+
+
+def cuts(n: int) -> set[int]:
+    """The numbers of parts in which a set of n shingles is compared: its own and that of smaller similar sets."""
+    return {part_count(n), part_count(-(-3 * n // 4))}
+
+
+def part_sizes(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles each part of a set has."""
+    parts = part_count(len(shingles))
+    return np.bincount((shingles >> PART_SHIFT & np.uint64(parts - 1)).astype(np.int64), minlength=parts)
+
+
 def parity(shingles: np.ndarray) -> np.ndarray:
     """Whether a set has an odd number of shingles in each hash bucket, at least one bucket a shingle.
 
@@ -64,47 +87,64 @@ def parity(shingles: np.ndarray) -> np.ndarray:
     before their shingles are brought together. The number of buckets is a power of two, so a set
     can be compared with one of half as many buckets by folding its halves.
     """
-    buckets = max(64 * BRIEF, 1 << (len(shingles) - 1).bit_length())
+    buckets = PART * part_count(len(shingles))
     odd = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _folded(bits: Column, by: Column) -> Column:
-    """Parity bits with their halves combined if the other set has half as many."""
-    half = F.size(by)
-    halves = F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
-    return F.when(F.size(bits) == 2 * half, halves).otherwise(bits)
+def _folded(values: Column, size: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """An array with its halves merged if it is twice as long as asked for."""
+    halves = F.zip_with(F.slice(values, 1, size), F.slice(values, size + 1, size), merge)
+    return F.when(F.size(values) == 2 * size, halves).otherwise(values)
+
 
+def _xor(x: Column, y: Column) -> Column:
+    return x.bitwiseXOR(y)
 
-def _brief(bits: Column) -> Column:
-    """Parity bits of any length folded into ``BRIEF`` words."""
-    return F.transform(F.sequence(F.lit(0), F.lit(BRIEF - 1)), lambda i: F.aggregate(
-        F.filter(bits, lambda _, at: at % BRIEF == i), F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)
-    ))
+
+def _part_count(n: Column) -> Column:
+    """``part_count`` of a column."""
+    return F.greatest(F.lit(1), (F.pow(F.lit(2), F.length(F.bin(n - 1))) / PART).cast("int"))
+
+
+def _cuts(n: Column) -> Column:
+    """``cuts`` of a column, as an array."""
+    return F.array_distinct(F.array(_part_count(n), _part_count(F.ceil(n * 3 / 4))))
+
+
+def set_parts(classes: DataFrame) -> DataFrame:
+    """set_id, parts, part, held (number of shingles) and brief (parity bits) of every part of each set."""
+    cut = classes.select("set_id", "held", "parity", F.explode(_cuts(F.col("n"))).alias("parts"))
+    held, bits = _folded(F.col("held"), F.col("parts"), lambda x, y: x + y), _folded(F.col("parity"), F.col("parts") * BRIEF, _xor)
+    each = cut.select("set_id", "parts", bits.alias("bits"), F.posexplode(held).alias("part", "held"))
+    return each.select("set_id", "parts", "part", "held", F.slice("bits", F.col("part") * BRIEF + 1, BRIEF).alias("brief"))
 
 
 def pairs_across(open_keys: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that share a key but no group and may be similar by their parity.
+    """The pairs (a, b) of sets that share a key but no group and may be similar by the parity of a part.
 
-    Near copies share most of their keys. A pair with a common one among the first keys of both sets is
-    listed under the least of these alone; the few others are listed under each key they share.
+    The smaller set decides on the number of parts. Near copies share most of their keys. A pair with a
+    common one among the first keys of both parts is listed under the least of these alone; the few
+    others are listed under each key they share.
     """
-    brief = classes.select("set_id", F.when(F.col("n") < BRIEF_TELLS, _brief(F.col("parity"))).alias("brief"))
-    first = open_keys.groupBy("set_id").agg(F.slice(F.array_sort(F.collect_list("key")), 1, FIRST_KEYS).alias("first"))
-    rows = open_keys.join(brief.join(first, "set_id"), "set_id")
-    rows = stage(rows, "rows-across")
+    keys = open_keys.withColumn("parts", F.explode(_cuts(F.col("n"))))
+    keys = keys.withColumn("part", F.shiftright("key", int(PART_SHIFT)).bitwiseAND(F.col("parts") - 1).cast("int"))
+    of = ["set_id", "parts", "part"]
+    first = keys.groupBy(*of).agg(F.slice(F.array_sort(F.collect_list("key")), 1, FIRST_KEYS).alias("first"))
+    rows = stage(keys.join(set_parts(classes).join(first, of), of), "rows-across")
     x, y = rows.alias("x"), rows.alias("y")
     sizes = F.least("x.n", "y.n") * 4 >= F.greatest("x.n", "y.n") * 3
     differ = sum((F.bit_count(F.col("x.brief")[i].bitwiseXOR(F.col("y.brief")[i])) for i in range(BRIEF)), F.lit(0))
-    close = sizes & F.coalesce(7 * differ <= F.col("x.n") + F.col("y.n"), F.lit(True))
+    close = sizes & (F.col("x.parts") == _part_count(F.least("x.n", "y.n"))) & (7 * differ <= F.col("x.held") + F.col("y.held"))
     once = F.coalesce(F.col("x.key") == F.array_min(F.array_intersect("x.first", "y.first")), F.lit(True))
+    same = (F.col("x.key") == F.col("y.key")) & (F.col("x.parts") == F.col("y.parts"))
     # Small as they are, the rows make much work: broadcast, they would be compared in a few tasks.
-    found = x.join(y.hint("merge"), (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & close & once)
+    found = x.join(y.hint("merge"), same & (F.col("x.root") < F.col("y.root")) & close & once)
     return found.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
 
 
 def shingle_profile(docs: DataFrame) -> DataFrame:
-    """Two kinds of rows: (doc_id, set_id, n, parity) for each document, and (token, seen) for
+    """Two kinds of rows: (doc_id, set_id, n, parity, held) for each document, and (token, seen) for
     shingles that several unlike documents near each other hold."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,13 +155,14 @@ def shingle_profile(docs: DataFrame) -> DataFrame:
                 tokens, seen = tokens[seen >= FREQUENT_IN_SLICE], seen[seen >= FREQUENT_IN_SLICE]
                 docs_part = [ids, pa.array([set_hash(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())]
                 bits = pa.array([parity(s) for s in sets], pa.list_(pa.int64()))
+                held = pa.array([part_sizes(s) for s in sets], pa.list_(pa.int32()))
                 none = lambda n: pa.nulls(n, pa.int64())
-                names = ["doc_id", "set_id", "n", "parity", "token", "seen"]
-                yield pa.RecordBatch.from_arrays([*docs_part, bits, none(len(sets)), none(len(sets))], names=names)
+                names = ["doc_id", "set_id", "n", "parity", "held", "token", "seen"]
+                yield pa.RecordBatch.from_arrays([*docs_part, bits, held, none(len(sets)), none(len(sets))], names=names)
                 m = len(tokens)
-                yield pa.RecordBatch.from_arrays([none(m), none(m), none(m), pa.nulls(m, pa.list_(pa.int64())), pa.array(tokens.view(np.int64)), pa.array(seen.astype(np.int64))], names=names)
+                yield pa.RecordBatch.from_arrays([none(m), none(m), none(m), pa.nulls(m, bits.type), pa.nulls(m, held.type), pa.array(tokens.view(np.int64)), pa.array(seen.astype(np.int64))], names=names)
 
-    return docs.mapInArrow(profile, "doc_id long, set_id long, n long, parity array<long>, token long, seen long")
+    return docs.mapInArrow(profile, "doc_id long, set_id long, n long, parity array<long>, held array<int>, token long, seen long")
 
 
 def frequent_shingles(profile: DataFrame) -> np.ndarray:
@@ -132,7 +173,7 @@ def frequent_shingles(profile: DataFrame) -> np.ndarray:
 
 
 def index_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The keys under which a set can meet every similar one; their number grows with the set.
+    """The keys under which a set, or a part of one, can meet every similar one; their number grows with it.
 
     Frequent shingles fall into classes and are paired within their class only. With a prefix longer
     by the number of classes, similar sets share one more shingle than there are classes, so two of
@@ -158,7 +199,21 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     partners = np.searchsorted(kind, kind, side="right") - at - 1
     first = np.repeat(at, partners)
     second = first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(partners) - partners, partners)
-    return np.concatenate([rare, mix(last[first] * ODD + last[second])])
+    paired = mix(last[first] * ODD + last[second])
+    return np.concatenate([rare, paired & ~PART_BITS | last[first] & PART_BITS])  # every key tells its part
+
+
+def part_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The index keys of all parts of a set. Larger and smaller parts have most of them in common."""
+    if cuts(len(shingles)) == {1}:
+        return index_keys(shingles, frequent)
+    found = []
+    for parts in cuts(len(shingles)):
+        part = shingles >> PART_SHIFT & np.uint64(parts - 1)
+        borders = np.cumsum(np.bincount(part.astype(np.int64), minlength=parts))[:-1]
+        each = np.split(shingles[np.argsort(part, kind="stable")], borders)
+        found += [index_keys(own, frequent) if len(own) > 1 else own for own in each]
+    return np.unique(np.concatenate(found))
 
 
 def shared_keys(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -170,7 +225,7 @@ def shared_keys(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             for _, sets in _sets(batch):
                 fresh = {i: s for s in sets if len(s) and (i := set_hash(s)) not in done}
                 done.update(fresh)
-                found = [index_keys(s, frequent) for s in fresh.values()]
+                found = [part_keys(s, frequent) for s in fresh.values()]
                 held = [len(k) for k in found]
                 for at in range(0, len(found), 200):
                     part = slice(at, at + 200)
@@ -215,7 +270,8 @@ def _bit(column: str) -> Column:
 def linked_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are similar: 100 * shared >= 75 * all."""
     a, b = (classes.select(F.col("set_id").alias(c), F.struct("n", "parity").alias(f"of_{c}")) for c in "ab")
-    x, y = _folded(F.col("of_a.parity"), F.col("of_b.parity")), _folded(F.col("of_b.parity"), F.col("of_a.parity"))
+    x, y = F.col("of_a.parity"), F.col("of_b.parity")
+    x, y = _folded(x, F.size(y), _xor), _folded(y, F.size(x), _xor)
     differ = F.aggregate(F.zip_with(x, y, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     # A similarity of 3/4 means that a seventh of both sizes differs, at most, and so much for each size.
     sizes = F.least("of_a.n", "of_b.n") * 4 >= F.greatest("of_a.n", "of_b.n") * 3
@@ -267,7 +323,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     profile = stage(shingle_profile(texts), "shingle-profile")
     rows = profile.where("token IS NULL").select("doc_id", "set_id", "n")
     classes = stage(profile.where("n > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("parity").alias("parity")
+        F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("parity").alias("parity"), F.first("held").alias("held")
     ), "shingle-classes")
     shared = stage(shared_keys(texts, frequent_shingles(profile)), "shared-keys")
 
