@@ -9,14 +9,16 @@ import hashlib
 import os
 import random
 import re
+import time
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tickerlake.llm import exact_dedup, jaccard_join, line_dedup, mixing, passage_dedup, pieces, queries, secret_scan, suffixes, toxicity, url_filter, vector_search
+from tickerlake.llm import exact_dedup, jaccard_join, line_dedup, mixing, passage_dedup, pieces, queries, secret_scan, storage, suffixes, toxicity, url_filter, vector_search
 
 SCHEMA = "doc_id long, text string, source string, hash long, row string"
 
@@ -42,6 +44,18 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_staged_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for d in disk.localDirs() for f in Path(d.toString()).rglob("shuffle_*")}
+    before, setting = shuffled(), spark.conf.get(storage.REMOVES_SHUFFLES)
+    assert len(storage.stage(spark.range(1000).repartition(3, "id"), "numbers").collect()) == 1000
+    deadline = time.time() + 10  # Spark removes them in the background
+    while shuffled() - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert spark.conf.get(storage.REMOVES_SHUFFLES) == setting
+
+
 def test_exact_copies(docs, empty):
     got = exact_dedup.deduplicate_table(docs).collect()
     groups: dict[str, list] = {}

@@ -233,7 +233,7 @@ def drop_earlier_phrases(docs: DataFrame) -> DataFrame:
     dealt = units.select("shard", "document", "number", "place", "text", none.alias("starts")).unionByName(
         sources.select("shard", none.alias("document"), none.alias("number"), F.col("first").alias("place"), "text", "starts")
     )
-    hits = dealt.groupBy("shard").applyInArrow(locate, "document long, number long, starts long").distinct()
+    hits = stage(dealt.groupBy("shard").applyInArrow(locate, "document long, number long, starts long").distinct(), "phrase-hits")
     by_document = hits.groupBy("document").agg(F.collect_list(F.struct("number", "starts")).alias("hits"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
